@@ -46,8 +46,8 @@ def line_tokens(spark: SparkSession, root: str) -> DataFrame:
         "file_id", "line_no", F.col("position").cast("int").alias("position"), "word")
 
 
-def word_count_complete(spark: SparkSession, root: str) -> DataFrame:
-    """Count of every token over all note lines."""
+def word_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Count of every token over all note lines (batch form)."""
     return word_count(_lines(spark, root))
 
 
@@ -100,7 +100,7 @@ def distinct_words_running(spark: SparkSession, root: str) -> DataFrame:
 
 def top_words(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """The k most frequent tokens, ties broken by the word in code-point order."""
-    counts = word_count_complete(spark, root)
+    counts = word_totals(spark, root)
     total = counts.select(F.sum("count")).scalar()
     top = counts.orderBy(F.col("count").desc(), F.col("word")).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("count").desc(), F.col("word")))
@@ -113,7 +113,7 @@ def word_count_casefolded(spark: SparkSession, root: str) -> DataFrame:
     Raw tokens are counted first; the Python normalisation then runs once per distinct raw
     token (the vocabulary), not once per token occurrence.
     """
-    raw = word_count_complete(spark, root)
+    raw = word_totals(spark, root)
     forms = raw.withColumn("w", word_form(F.col("word"))).where(F.col("w") != "")
     return forms.groupBy(F.col("w").alias("word")).agg(
         F.sum("count").cast("long").alias("count"), F.count(F.lit(1)).alias("forms"))
