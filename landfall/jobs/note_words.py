@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.timeparts import utc_date
+from landfall.jobs.landing_sql import LANDING_SQL
 from landfall.functions.tokens import empty_token_count, line_class, split_tokens, token_count
 from landfall.functions.wordforms import word_form
 from landfall.operators.counting import fold_log, update_log
@@ -201,3 +202,94 @@ def approx_top_words(spark: SparkSession, root: str, share: float = 0.001, eps:
     total = toks.select(F.count(F.lit(1))).scalar()
     return (est.where(F.col("est_count") >= total * F.lit(share))
             .select("word", F.col("est_count").cast("double").alias("est_count")))
+
+
+# DuckDB statements of what the jobs above return, over views named after the landing tables.
+TEXT_LINE_INGEST_SQL = LANDING_SQL + """
+SELECT file_id, line_no, batch_id, value FROM lines"""
+
+LINE_TOKEN_ARRAYS_SQL = LANDING_SQL + """
+SELECT file_id, line_no, string_split(value, ' ') AS tokens FROM lines"""
+
+LINE_TOKENS_SQL = LANDING_SQL + """
+SELECT file_id, line_no, (generate_subscripts(string_split(value, ' '), 1) - 1)::INTEGER AS position,
+       unnest(string_split(value, ' ')) AS word
+FROM lines"""
+
+WORD_COUNT_SQL = LANDING_SQL + """
+SELECT word, count(*)::BIGINT AS count FROM toks GROUP BY word"""
+
+WORD_COUNTS_PER_BATCH_SQL = LANDING_SQL + """
+SELECT batch_id, word, count(*)::BIGINT AS count FROM toks GROUP BY ALL"""
+
+_WORD_LOG_SQL = """
+, per AS (SELECT batch_id, word, count(*) AS n FROM toks GROUP BY ALL)
+, upd AS (SELECT batch_id, word, sum(n) OVER (PARTITION BY word ORDER BY batch_id)::BIGINT AS count FROM per)"""
+
+WORD_COUNT_UPDATE_LOG_SQL = LANDING_SQL + _WORD_LOG_SQL + """
+SELECT batch_id, word, count FROM upd"""
+
+WORD_TOTALS_MERGE_SQL = LANDING_SQL + _WORD_LOG_SQL + """
+SELECT word, arg_max(count, batch_id) AS count, max(batch_id) AS last_batch_id FROM upd GROUP BY word"""
+
+WORD_COUNT_PER_DAY_SQL = LANDING_SQL + """
+SELECT make_timestamp(pus)::DATE AS day, word, count(*)::BIGINT AS count FROM toks GROUP BY ALL"""
+
+WORD_FIRST_SEEN_SQL = LANDING_SQL + """
+, per AS (SELECT batch_id, word, count(*) AS n FROM toks GROUP BY ALL)
+, hours AS (SELECT batch_id, min(batch_hour) AS batch_hour FROM files
+            WHERE is_read AND folder = '/landing/notes/incoming' GROUP BY 1)
+SELECT p.word, min(p.batch_id) AS first_batch_id, min(h.batch_hour) FILTER (WHERE p.batch_id = f.b) AS first_batch_hour,
+       arg_min(p.n, p.batch_id)::BIGINT AS first_count
+FROM per p JOIN (SELECT word, min(batch_id) AS b FROM per GROUP BY 1) f USING (word)
+JOIN hours h ON h.batch_id = p.batch_id
+GROUP BY p.word"""
+
+DISTINCT_WORDS_RUNNING_SQL = LANDING_SQL + """
+, firsts AS (SELECT word, min(batch_id) AS batch_id FROM toks GROUP BY 1)
+, b AS (SELECT DISTINCT batch_id FROM files WHERE is_read AND folder = '/landing/notes/incoming')
+, n AS (SELECT b.batch_id, count(f.word) AS new_words FROM b LEFT JOIN firsts f USING (batch_id) GROUP BY 1)
+SELECT batch_id, sum(new_words) OVER (ORDER BY batch_id)::BIGINT AS distinct_words, new_words::BIGINT AS new_words
+FROM n"""
+
+TOP_WORDS_SQL = LANDING_SQL + """
+, c AS (SELECT word, count(*) AS count FROM toks GROUP BY 1)
+SELECT * FROM (
+  SELECT (row_number() OVER (ORDER BY count DESC, word))::INTEGER AS rank, word, count::BIGINT AS count,
+         count / sum(count) OVER () AS share
+  FROM c) WHERE rank <= 100"""
+
+DISTINCT_NOTE_LINES_SQL = LANDING_SQL + """
+SELECT value, arg_min(file_id, (batch_id, pus, file_id, line_no)) AS first_file_id,
+       arg_min(line_no, (batch_id, pus, file_id, line_no)) AS first_line_no, count(*)::BIGINT AS occurrences
+FROM lines GROUP BY value"""
+
+EMPTY_TOKEN_SOURCES_SQL = LANDING_SQL + """
+, c AS (SELECT batch_id, value,
+          CASE WHEN value = '' THEN 'empty' WHEN regexp_full_match(value, ' +') THEN 'blank'
+               WHEN starts_with(value, ' ') OR ends_with(value, ' ') THEN 'edge'
+               WHEN contains(value, '  ') THEN 'doubled' END AS cls,
+          len(list_filter(string_split(value, ' '), lambda t: t = '')) AS empties
+        FROM lines)
+, b AS (SELECT DISTINCT batch_id FROM files WHERE is_read AND folder = '/landing/notes/incoming')
+SELECT b.batch_id, count(*) FILTER (WHERE cls = 'empty')::BIGINT AS empty_lines,
+       count(*) FILTER (WHERE cls = 'blank')::BIGINT AS blank_lines,
+       count(*) FILTER (WHERE cls = 'edge')::BIGINT AS edge_spaced_lines,
+       count(*) FILTER (WHERE cls = 'doubled')::BIGINT AS doubled_space_lines,
+       coalesce(sum(empties), 0)::BIGINT AS empty_tokens
+FROM b LEFT JOIN c USING (batch_id) GROUP BY b.batch_id"""
+
+LINE_LENGTH_PROFILE_SQL = LANDING_SQL + """
+SELECT batch_id, count(*)::BIGINT AS lines, sum(length(value))::BIGINT AS total_chars,
+       max(length(value))::INTEGER AS max_chars, count(*) FILTER (WHERE length(value) > 10000)::BIGINT AS long_lines
+FROM lines GROUP BY batch_id"""
+
+WORDS_PER_FILE_SQL = LANDING_SQL + """
+, l AS (SELECT file_id, count(*) AS lines, count(*) FILTER (WHERE value = '') AS empty_lines FROM lines GROUP BY 1)
+, t AS (SELECT file_id, count(*) AS tokens, count(*) FILTER (WHERE word <> '') AS nonempty_tokens,
+               count(DISTINCT word) AS distinct_words FROM toks GROUP BY 1)
+SELECT f.file_id, f.file_name, f.batch_id, coalesce(l.lines, 0)::BIGINT AS lines,
+       coalesce(l.empty_lines, 0)::BIGINT AS empty_lines, coalesce(t.tokens, 0)::BIGINT AS tokens,
+       coalesce(t.nonempty_tokens, 0)::BIGINT AS nonempty_tokens, coalesce(t.distinct_words, 0)::BIGINT AS distinct_words
+FROM files f LEFT JOIN l USING (file_id) LEFT JOIN t USING (file_id)
+WHERE f.is_read AND f.folder = '/landing/notes/incoming'"""

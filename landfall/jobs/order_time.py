@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.timeparts import utc_date, utc_midnight
+from landfall.jobs.landing_sql import LANDING_SQL
 from landfall.operators.windows import watermark_by_batch, window_count
 from landfall.plans.records import order_files, order_records
 from landfall.sources.landing import landing
@@ -115,3 +116,61 @@ def approx_order_lateness_quantiles(spark: SparkSession, root: str,
             .agg(F.count(F.lit(1)).alias("records"), q.alias("_q"))
             .select("order_status", "records", F.col("_q")[0].alias("p50"),
                     F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")))
+
+
+# DuckDB statements of what the jobs above return, over views named after the landing tables.
+_DATED_SQL = """
+, dated AS (SELECT *, epoch_us(order_date::TIMESTAMP) AS eus FROM recs WHERE order_date IS NOT NULL)"""
+
+DAILY_STATUS_WINDOW_COUNTS_SQL = LANDING_SQL + _DATED_SQL + """
+SELECT make_timestamp(eus) AS window_start, make_timestamp(eus + 86400000000) AS window_end,
+       order_status, count(*)::BIGINT AS total
+FROM dated GROUP BY ALL"""
+
+WEEKLY_SLIDING_STATUS_COUNTS_SQL = LANDING_SQL + _DATED_SQL + """
+, k AS (SELECT unnest(range(0, 7)) AS k)
+SELECT make_timestamp(eus - k * 86400000000) AS window_start,
+       make_timestamp(eus - k * 86400000000 + 7 * 86400000000) AS window_end,
+       order_status, count(*)::BIGINT AS total
+FROM dated, k GROUP BY ALL"""
+
+_WATERMARK_SQL = _DATED_SQL + """
+, b AS (SELECT DISTINCT batch_id FROM files WHERE is_read AND folder = '/landing/orders/incoming')
+, mx AS (SELECT b.batch_id, max(d.eus) AS m FROM b LEFT JOIN dated d USING (batch_id) GROUP BY 1)
+, ms AS (SELECT batch_id, max(m) OVER (ORDER BY batch_id) AS max_seen FROM mx)
+, wm AS (SELECT batch_id, max_seen, lag(max_seen) OVER (ORDER BY batch_id) - 172800000000 AS watermark FROM ms)
+, wb AS (SELECT batch_id, max_seen, watermark, lag(watermark) OVER (ORDER BY batch_id) AS drop_before FROM wm)
+, judged AS (SELECT d.*, w.drop_before, coalesce(d.eus + 86400000000 <= w.drop_before, false) AS dropped
+             FROM dated d JOIN wb w USING (batch_id))"""
+
+DAILY_STATUS_APPEND_WINDOWS_SQL = LANDING_SQL + _WATERMARK_SQL + """
+SELECT make_timestamp(eus) AS window_start, make_timestamp(eus + 86400000000) AS window_end,
+       order_status, count(*)::BIGINT AS total
+FROM judged
+WHERE NOT dropped AND eus + 86400000000 <= (SELECT max(max_seen) FROM wb) - 172800000000
+GROUP BY ALL"""
+
+DAILY_STATUS_UPDATE_WINDOWS_SQL = LANDING_SQL + _WATERMARK_SQL + """
+, per AS (SELECT batch_id, eus, order_status, count(*) AS n FROM judged WHERE NOT dropped GROUP BY ALL)
+SELECT batch_id, make_timestamp(eus) AS window_start, make_timestamp(eus + 86400000000) AS window_end,
+       order_status, sum(n) OVER (PARTITION BY eus, order_status ORDER BY batch_id)::BIGINT AS total
+FROM per"""
+
+LATE_DROPPED_RECORDS_SQL = LANDING_SQL + _WATERMARK_SQL + """
+SELECT file_id, line_no, batch_id, order_date, order_status, make_timestamp(drop_before) AS watermark_at
+FROM judged WHERE dropped"""
+
+_DAYS_LATE_SQL = """
+, late AS (SELECT *, make_timestamp(pus)::DATE AS processing_date,
+                  (make_timestamp(pus)::DATE - order_date)::INTEGER AS days_late
+           FROM recs WHERE order_date IS NOT NULL)"""
+
+LATE_ORDER_RECORDS_SQL = LANDING_SQL + _DAYS_LATE_SQL + """
+SELECT file_id, line_no, order_id, order_status, order_date, processing_date, days_late
+FROM late WHERE days_late > 2"""
+
+ORDER_LATENESS_HISTOGRAM_SQL = LANDING_SQL + _DAYS_LATE_SQL + """
+, h AS (SELECT days_late, count(*) AS records FROM late GROUP BY 1)
+SELECT days_late, records::BIGINT AS records,
+       sum(records) OVER (ORDER BY days_late) / sum(records) OVER () AS cumulative_share
+FROM h"""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.orders import ORDER_FIELDS, ORDER_SCHEMA
+from landfall.jobs.landing_sql import LANDING_SQL
 from landfall.operators.counting import fold_log
 from landfall.operators.words import word_count
 from landfall.plans.records import decode_records, note_files, order_files
@@ -174,3 +175,23 @@ def status_totals_file_sink_rejected(spark: SparkSession, root: str) -> DataFram
                 .start(f"{r}/out")))
             rows.append((sink, mode, cond))
     return spark.createDataFrame(rows, "sink string, output_mode string, error_class string")
+
+
+# DuckDB statements of what the jobs above return, over views named after the landing tables.
+COMPLETED_ORDERS_FEED_SQL = LANDING_SQL + """
+SELECT order_id, order_date, order_customer_id, order_status FROM recs WHERE order_status = 'COMPLETE'"""
+
+ORDER_ARCHIVE_BY_DATE_SQL = LANDING_SQL + """
+SELECT order_date, order_id, order_customer_id, order_status, batch_id FROM recs"""
+
+ORDER_APPEND_BATCH_LOG_SQL = LANDING_SQL + """
+SELECT batch_id, order_id, order_date, order_customer_id, order_status FROM recs"""
+
+STATUS_TOTALS_SQL_RESULT_SQL = LANDING_SQL + """
+SELECT order_status, count(*)::BIGINT AS total FROM recs GROUP BY 1"""
+
+CUSTOMER_RUNNING_COUNT_SQL = LANDING_SQL + """
+SELECT order_customer_id, count(*)::BIGINT AS total FROM recs GROUP BY 1"""
+
+CUSTOMER_STATUS_TOTALS_SQL = LANDING_SQL + """
+SELECT order_customer_id, order_status, count(*)::BIGINT AS total FROM recs GROUP BY ALL"""
