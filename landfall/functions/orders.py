@@ -6,11 +6,22 @@ truncated objects and notice lines. Decoding goes through Spark's VARIANT type s
 JSON type of every field is known exactly (a quoted ``"5"`` is a string, ``5.0`` a decimal),
 which the plain JSON reader hides by coercing values. Everything here is a built-in JVM
 expression, so decoding stays inside whole-stage code generation.
+
+Parsed-field rules:
+
+* ``order_id``, ``order_customer_id``: the JSON integer in 64-bit range, else null;
+* ``order_date``: the date when the text is ``yyyy-MM-dd`` (optionally a space and
+  ``HH:mm:ss`` with a fraction) and names a real calendar day, else null;
+* ``order_status``: the JSON string exactly as written, else null;
+* a line that is not one complete JSON object gives null in all four.
+
+Each field also gets a state: ``valid``, ``missing`` (absent or JSON null) or ``invalid``
+(present with a value the rule turns into null).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The declared schema of an order record, as a DDL string.
@@ -23,69 +34,76 @@ DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?
 # Field states reported by the schema validation report.
 VALID, MISSING, INVALID = "valid", "missing", "invalid"
 
+# JSON type each field must have to be valid, as named by schema_of_variant.
+_FIELD_TYPES = {"order_id": "BIGINT", "order_date": "STRING", "order_customer_id": "BIGINT",
+                "order_status": "STRING"}
+
 
 def blank_line(value: Column) -> Column:
     """True for an empty line or one made only of white space."""
     return value.rlike(r"^\s*$")
 
 
-def _field(v: Column, name: str) -> tuple[Column, Column]:
-    """The field as a variant and the name of its JSON type (null when absent, VOID for JSON null)."""
-    fv = F.try_variant_get(v, f"$.{name}", "variant")
-    return fv, F.schema_of_variant(fv)
+def parse_object(value: Column) -> Column:
+    """The line as a VARIANT when it is one complete JSON object, else null."""
+    text_ok = value.rlike(r"^\s*\{") & value.rlike(r"\}\s*$")
+    return F.when(text_ok, F.try_parse_json(value))
 
 
-def _state(jtype: Column, parsed: Column) -> Column:
-    return (F.when(jtype.isNull() | (jtype == "VOID"), F.lit(MISSING))
-            .when(parsed.isNotNull(), F.lit(VALID))
-            .otherwise(F.lit(INVALID)))
+def _typed(name: str, fv: Column, jtype: Column) -> Column:
+    want = _FIELD_TYPES[name]
+    if name == "order_date":
+        text = F.when(jtype == want, F.try_variant_get(fv, "$", "string"))
+        return F.when(text.rlike(DATE_TEXT), F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
+    sql_type = "bigint" if want == "BIGINT" else "string"
+    return F.when(jtype == want, F.try_variant_get(fv, "$", sql_type))
 
 
-def decode_order_line(value: Column) -> Column:
-    """Decode one raw order line into a struct.
+def _state(is_object: Column, jtype: Column, parsed: Column) -> Column:
+    return F.when(is_object, F.when(jtype.isNull() | (jtype == "VOID"), F.lit(MISSING))
+                  .when(parsed.isNotNull(), F.lit(VALID))
+                  .otherwise(F.lit(INVALID)))
 
-    Fields of the result:
 
-    * ``is_object``: the line is one complete JSON object.
-    * ``order_id``, ``order_customer_id``: the JSON integer in 64-bit range, else null.
-    * ``order_date``: the date when the text is ``yyyy-MM-dd`` (optionally with a time of day)
-      and names a real calendar day, else null.
-    * ``order_status``: the JSON string exactly as written, else null.
-    * ``<field>_state``: ``valid``, ``missing`` (absent or JSON null) or ``invalid`` (present
-      with a value the rule above turns into null).
+def decode_order_lines(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Add is_object, the four parsed fields and their states to a frame of raw lines.
 
-    A line that is not a complete object yields null in all four fields and null states.
+    Decoding runs in three projections (parse, extract fields, type them) so that each JSON
+    text is parsed once per row and each field extracted once.
     """
-    text_ok = value.rlike(r"^\s*\{") & value.rlike(r"\}\s*$")
-    v = F.when(text_ok, F.try_parse_json(value))
-    is_object = v.isNotNull()
+    base = lines.columns
+    parsed = lines.withColumn("_v", parse_object(F.col(value)))
+    fields = parsed.select(
+        *base, F.col("_v").isNotNull().alias("is_object"),
+        *[F.try_variant_get("_v", f"$.{f}", "variant").alias(f"_{f}") for f in ORDER_FIELDS])
+    typed = fields.select(
+        *base, "is_object",
+        *[F.schema_of_variant(f"_{f}").alias(f"_{f}_t") for f in ORDER_FIELDS],
+        *[F.col(f"_{f}") for f in ORDER_FIELDS])
+    out = typed.select(
+        *base, "is_object",
+        *[_typed(f, F.col(f"_{f}"), F.col(f"_{f}_t")).alias(f) for f in ORDER_FIELDS],
+        *[F.col(f"_{f}_t") for f in ORDER_FIELDS])
+    return out.select(
+        *base, "is_object", *ORDER_FIELDS,
+        *[_state(F.col("is_object"), F.col(f"_{f}_t"), F.col(f)).alias(f"{f}_state")
+          for f in ORDER_FIELDS])
+
 
-    id_v, id_t = _field(v, "order_id")
-    cust_v, cust_t = _field(v, "order_customer_id")
-    date_v, date_t = _field(v, "order_date")
-    status_v, status_t = _field(v, "order_status")
-
-    order_id = F.when(id_t == "BIGINT", F.try_variant_get(id_v, "$", "bigint"))
-    customer = F.when(cust_t == "BIGINT", F.try_variant_get(cust_v, "$", "bigint"))
-    date_text = F.when(date_t == "STRING", F.try_variant_get(date_v, "$", "string"))
-    order_date = F.when(date_text.rlike(DATE_TEXT),
-                        F.try_to_date(F.substring(date_text, 1, 10), "yyyy-MM-dd"))
-    status = F.when(status_t == "STRING", F.try_variant_get(status_v, "$", "string"))
-
-    def state(jtype: Column, parsed: Column) -> Column:
-        return F.when(is_object, _state(jtype, parsed))
-
-    return F.struct(
-        is_object.alias("is_object"),
-        order_id.alias("order_id"),
-        order_date.alias("order_date"),
-        customer.alias("order_customer_id"),
-        status.alias("order_status"),
-        state(id_t, order_id).alias("order_id_state"),
-        state(date_t, order_date).alias("order_date_state"),
-        state(cust_t, customer).alias("order_customer_id_state"),
-        state(status_t, status).alias("order_status_state"),
-    )
+def decode_order_line(value: Column) -> Column:
+    """Decode one raw order line into a struct of is_object, the four parsed fields and their
+    states, as a single column expression (for use inside aggregations)."""
+    v = parse_object(value)
+    is_object = v.isNotNull()
+    cols = [is_object.alias("is_object")]
+    states = []
+    for f in ORDER_FIELDS:
+        fv = F.try_variant_get(v, f"$.{f}", "variant")
+        jtype = F.schema_of_variant(fv)
+        parsed = _typed(f, fv, jtype)
+        cols.append(parsed.alias(f))
+        states.append(_state(is_object, jtype, parsed).alias(f"{f}_state"))
+    return F.struct(*cols, *states)
 
 
 def defect_of(decoded: Column) -> Column:

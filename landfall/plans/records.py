@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.orders import decode_order_line
+from landfall.functions.orders import blank_line, decode_order_lines
 from landfall.functions.tokens import strip_cr
 from landfall.plans.file_plan import read_files
 from landfall.sources.landing import NOTES_FOLDER, ORDERS_FOLDER, Landing
@@ -51,10 +51,9 @@ def decode_records(lines: DataFrame, keep_value: bool = False) -> DataFrame:
     Output keeps every input column except ``value`` (kept when asked), plus is_object, the
     four parsed fields and their validation states.
     """
-    body = lines.where(~F.col("value").rlike(r"^\s*$"))
-    cols = [c for c in lines.columns if c != "value" or keep_value]
-    return body.select(*cols, decode_order_line(F.col("value")).alias("_r")).select(
-        *cols, "_r.*")
+    body = lines.where(~blank_line(F.col("value")))
+    decoded = decode_order_lines(body)
+    return decoded if keep_value else decoded.drop("value")
 
 
 def order_records(land: Landing, first_start: dt.datetime | None = None,
