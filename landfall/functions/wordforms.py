@@ -9,6 +9,7 @@ not need this package installed on them.
 from __future__ import annotations
 
 import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -43,4 +44,11 @@ def _make_udf():
     return F.pandas_udf(forms, "string")
 
 
-word_form = _make_udf()
+_udf = []
+
+
+def word_form(token: Column) -> Column:
+    """The folded word of a token column, computed by an Arrow-batched pandas UDF."""
+    if not _udf:
+        _udf.append(_make_udf())
+    return _udf[0](token)
