@@ -90,22 +90,6 @@ def decode_order_lines(lines: DataFrame, value: str = "value") -> DataFrame:
           for f in ORDER_FIELDS])
 
 
-def decode_order_line(value: Column) -> Column:
-    """Decode one raw order line into a struct of is_object, the four parsed fields and their
-    states, as a single column expression (for use inside aggregations)."""
-    v = parse_object(value)
-    is_object = v.isNotNull()
-    cols = [is_object.alias("is_object")]
-    states = []
-    for f in ORDER_FIELDS:
-        fv = F.try_variant_get(v, f"$.{f}", "variant")
-        jtype = F.schema_of_variant(fv)
-        parsed = _typed(f, fv, jtype)
-        cols.append(parsed.alias(f))
-        states.append(_state(is_object, jtype, parsed).alias(f"{f}_state"))
-    return F.struct(*cols, *states)
-
-
 def defect_of(decoded: Column) -> Column:
     """'malformed' for a line that is not one JSON object, 'bad_field' when a known field is
     present with a value of the wrong form, else null (a clean record)."""

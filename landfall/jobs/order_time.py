@@ -38,34 +38,57 @@ def weekly_sliding_status_counts(spark: SparkSession, root: str) -> DataFrame:
                         slide="1 day")
 
 
-def _kept_and_dropped(spark: SparkSession, root: str):
-    """Dated records with their batch's watermark figures and a ``dropped`` flag."""
-    land = landing(spark, root)
-    dated = _dated(spark, root)
-    marks = watermark_by_batch(order_files(land), dated, "event_time", WATERMARK_DELAY_MICROS)
-    rows = (dated.join(marks, "batch_id")
+def _marks(land, dated_or_counts: DataFrame) -> DataFrame:
+    return watermark_by_batch(order_files(land), dated_or_counts, "event_time",
+                              WATERMARK_DELAY_MICROS)
+
+
+def _judge(rows: DataFrame, marks: DataFrame) -> DataFrame:
+    """Join rows (records or per-batch groups) with their batch's drop threshold."""
+    return (rows.join(marks.select("batch_id", "drop_before"), "batch_id")
             .withColumn("window_end_us", F.unix_micros("event_time") + DAY_MICROS)
             .withColumn("dropped", F.coalesce(F.col("window_end_us") <= F.col("drop_before"),
                                               F.lit(False))))
-    return rows, marks
+
+
+def _judged_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Dated records counted per (batch, day, status), each group judged kept or dropped.
+
+    Records of one group share batch and window, so the late-data rule applies per group.
+    The watermark figures are range windows over batch ids on this small aggregate: the
+    drop threshold of batch b is the greatest event time of batches up to b - 2 minus the
+    delay (empty batches keep their ids, so the range is by value), and the final watermark
+    is the greatest event time of all minus the delay. One pass over the records suffices.
+    """
+    counts = (_dated(spark, root).groupBy("batch_id", "event_time", "order_status")
+              .agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("event_us", F.unix_micros("event_time")))
+    by_batch = Window.orderBy("batch_id")
+    up_to_two_before = by_batch.rangeBetween(Window.unboundedPreceding, -2)
+    drop_before = F.max("event_us").over(up_to_two_before) - F.lit(WATERMARK_DELAY_MICROS)
+    final = F.max("event_us").over(Window.partitionBy()) - F.lit(WATERMARK_DELAY_MICROS)
+    end = F.col("event_us") + F.lit(DAY_MICROS)
+    return (counts.withColumn("drop_before", drop_before).withColumn("final_mark", final)
+            .withColumn("window_end_us", end)
+            .withColumn("dropped", F.coalesce(end <= F.col("drop_before"), F.lit(False))))
 
 
 def daily_status_append_windows(spark: SparkSession, root: str) -> DataFrame:
     """Windows emitted once by append mode: closed by the final watermark, kept rows only."""
-    rows, marks = _kept_and_dropped(spark, root)
-    final_mark = marks.select(F.max("max_seen") - WATERMARK_DELAY_MICROS).scalar()
-    kept = rows.where(~F.col("dropped") & (F.col("window_end_us") <= final_mark))
-    return window_count(kept, "event_time", "1 day", "order_status")
+    groups = _judged_groups(spark, root)
+    kept = groups.where(~F.col("dropped") & (F.col("window_end_us") <= F.col("final_mark")))
+    return (kept.groupBy("event_time", "order_status").agg(F.sum("n").cast("long").alias("total"))
+            .select(F.col("event_time").alias("window_start"),
+                    F.timestamp_micros(F.unix_micros("event_time") + DAY_MICROS).alias("window_end"),
+                    "order_status", "total"))
 
 
 def daily_status_update_windows(spark: SparkSession, root: str) -> DataFrame:
     """Update-mode log of the day windows: per batch, the windows it changed, with totals."""
-    rows, _ = _kept_and_dropped(spark, root)
-    kept = rows.where(~F.col("dropped"))
-    per = kept.groupBy("batch_id", "event_time", "order_status").agg(F.count(F.lit(1)).alias("n"))
+    kept = _judged_groups(spark, root).where(~F.col("dropped"))
     cum = (Window.partitionBy("event_time", "order_status").orderBy("batch_id")
            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return per.select(
+    return kept.select(
         "batch_id", F.col("event_time").alias("window_start"),
         F.timestamp_micros(F.unix_micros("event_time") + DAY_MICROS).alias("window_end"),
         "order_status", F.sum("n").over(cum).cast("long").alias("total"))
@@ -73,7 +96,9 @@ def daily_status_update_windows(spark: SparkSession, root: str) -> DataFrame:
 
 def late_dropped_records(spark: SparkSession, root: str) -> DataFrame:
     """Records the two-day watermark drops as too late: the late-data side output."""
-    rows, _ = _kept_and_dropped(spark, root)
+    land = landing(spark, root)
+    dated = _dated(spark, root)
+    rows = _judge(dated, _marks(land, dated))
     return rows.where("dropped").select(
         "file_id", "line_no", "batch_id", "order_date", "order_status",
         F.timestamp_micros("drop_before").alias("watermark_at"))

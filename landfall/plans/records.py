@@ -1,7 +1,7 @@
 """Typed order records and note text lines, each tagged with the file and batch it came in.
 
 A **record** is a line of a read order file that is not empty or all white space; its four
-fields are decoded by :func:`landfall.functions.orders.decode_order_line`. A **text line** is a
+fields are decoded by :func:`landfall.functions.orders.decode_order_lines`. A **text line** is a
 line of a read note file with its trailing carriage return removed; empty lines count.
 
 Arrival order, used by deduplication and merges, is (batch_id, processing_at, file_id, line_no).

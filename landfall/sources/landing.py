@@ -36,15 +36,28 @@ class Landing:
             "file_id", "folder", "file_name", "landed_at", "size_bytes")
 
     def order_lines(self) -> DataFrame:
-        return self.table("order_lines").select("file_id", "line_no", "value")
+        return spread(self.table("order_lines").select("file_id", "line_no", "value"))
 
     def text_lines(self) -> DataFrame:
-        return self.table("text_lines").select("file_id", "line_no", "value")
+        return spread(self.table("text_lines").select("file_id", "line_no", "value"))
 
     def outages(self) -> DataFrame:
         return self.table("job_outages").select(
             "outage_id", "stopped_at", "resumed_at", "kind")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a line table over all task slots when its scan yields fewer splits than that.
+
+    Decoding JSON and splitting text cost CPU per line, so a table stored as a few large row
+    groups would otherwise be decoded by a few tasks. The check happens at planning time; a
+    large table already scans as many splits and is left as it is, without a shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def landing(spark: SparkSession, root: str) -> Landing:
     return Landing(spark, root)

@@ -47,7 +47,7 @@ def order_record_stream(spark: SparkSession, path: str,
     """Typed order records of each new JSON-lines file in a watched folder.
 
     Lines are read as text and decoded under the declared schema by
-    :func:`landfall.functions.orders.decode_order_line`, so a field of the wrong JSON type is
+    :func:`landfall.functions.orders.decode_order_lines`, so a field of the wrong JSON type is
     null on its own and a broken line becomes an all-null record; blank lines are skipped.
     """
     raw = _reader(spark, max_files_per_trigger).text(path)
