@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from landfall.functions.orders import ORDER_FIELDS, ORDER_SCHEMA
 from landfall.jobs.landing_sql import LANDING_SQL
 from landfall.operators.counting import fold_log
-from landfall.operators.words import word_count
+from landfall.operators.words import explode_tokens, word_count
 from landfall.plans.records import decode_records, note_files, order_files
 from landfall.session import new_run_folder
 from landfall.sources.landing import landing
@@ -24,7 +24,7 @@ from landfall.functions.tokens import strip_cr
 from landfall.jobs.order_totals import STATUS_TOTALS_SQL
 from landfall.streaming.jobs import completed_orders, status_totals
 from landfall.streaming.sinks import (batch_log_sink, csv_stream_sink, parquet_stream_sink,
-                                      read_batch_log)
+                                      read_batch_log, read_current, upsert_sink)
 from landfall.streaming.sources import table_stream
 
 ONCE = {"availableNow": True}
@@ -195,3 +195,61 @@ SELECT order_customer_id, count(*)::BIGINT AS total FROM recs GROUP BY 1"""
 
 CUSTOMER_STATUS_TOTALS_SQL = LANDING_SQL + """
 SELECT order_customer_id, order_status, count(*)::BIGINT AS total FROM recs GROUP BY ALL"""
+
+
+def _latest_by(keys: list[str], order: str, cols: list[str], counts: list[str] = ()):
+    """A merge that keeps, per key, the row latest by ``order`` and sums ``counts``."""
+    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+        rows = batch if current is None else current.unionByName(batch)
+        aggs = [F.max_by(F.struct(*cols, order), order).alias("_v")]
+        aggs += [F.sum(c).cast("long").alias(c) for c in counts]
+        return (rows.groupBy(*keys).agg(*aggs)
+                .select(*keys, *[F.col(f"_v.{c}").alias(c) for c in cols],
+                        F.col(f"_v.{order}").alias(order), *counts))
+    return merge
+
+
+def order_current_status_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert each micro-batch of records into a current-orders table keyed by order id: the
+    latest record in arrival order and the number of deliveries so far."""
+    run = new_run_folder(spark, "current-orders")
+    recs = order_record_stream_of(spark, root).where(F.col("order_id").isNotNull())
+    arrival = F.struct("batch_id", "processing_at", "file_id", "line_no")
+    cols = ["order_status", "order_date", "order_customer_id", "last_batch_id"]
+
+    def per_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+        latest = (batch.withColumn("arrival", arrival)
+                  .withColumn("last_batch_id", F.col("batch_id"))
+                  .groupBy("order_id").agg(
+                      F.max_by(F.struct(*cols, "arrival"), "arrival").alias("_v"),
+                      F.count(F.lit(1)).alias("deliveries"))
+                  .select("order_id", *[F.col(f"_v.{c}").alias(c) for c in cols],
+                          "_v.arrival", "deliveries"))
+        return _latest_by(["order_id"], "arrival", cols, ["deliveries"])(current, latest)
+
+    _run(upsert_sink(recs, f"{run}/current", f"{run}/checkpoint", "append", per_batch, ONCE))
+    return read_current(spark, f"{run}/current").select("order_id", *cols[:-1], "last_batch_id",
+                                                        "deliveries")
+
+
+def _running_then_upsert(spark: SparkSession, stream: DataFrame, key: str, value: str,
+                         label: str) -> DataFrame:
+    """Running count per key with the latest landing batch, in update mode, upserted by key."""
+    counts = stream.groupBy(key).agg(F.count(F.lit(1)).alias(value),
+                                     F.max("batch_id").alias("last_batch_id"))
+    run = new_run_folder(spark, label)
+    merge = _latest_by([key], "last_batch_id", [value])
+    _run(upsert_sink(counts, f"{run}/current", f"{run}/checkpoint", "update", merge, ONCE))
+    return read_current(spark, f"{run}/current").select(key, value, "last_batch_id")
+
+
+def status_totals_upsert_fold(spark: SparkSession, root: str) -> DataFrame:
+    """Running status totals emitted in update mode and upserted into a current table."""
+    return _running_then_upsert(spark, order_record_stream_of(spark, root), "order_status",
+                                "total", "status-upsert")
+
+
+def word_totals_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Running word counts emitted in update mode and merged into a current table by word."""
+    words = explode_tokens(note_line_stream_of(spark, root), keep=("batch_id",))
+    return _running_then_upsert(spark, words, "word", "count", "word-upsert")

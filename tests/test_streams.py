@@ -16,7 +16,7 @@ from landfall.functions.orders import ORDER_SCHEMA
 from landfall.operators.counting import fold_log, running_count
 from landfall.operators.windows import window_count
 from landfall.streaming import jobs
-from landfall.streaming.sinks import batch_log_sink, read_batch_log
+from landfall.streaming.sinks import batch_log_sink, read_batch_log, read_current, upsert_sink
 from landfall.streaming.sources import json_stream_source, order_record_stream
 
 ONCE = {"availableNow": True}
@@ -222,3 +222,28 @@ def test_running_count_keeps_null_group_and_repeats(spark):
     df = spark.createDataFrame([("a",), ("a",), (None,)], "k string")
     got = {r.k: r.total for r in running_count(df, "k").collect()}
     assert got == {"a": 2, None: 1}
+
+
+def test_upsert_sink_merges_batches_and_replays_idempotently(spark, run):
+    def merge(current, batch):
+        rows = batch if current is None else current.unionByName(batch)
+        return rows.groupBy("order_status").agg(F.max_by("total", "seen").alias("total"),
+                                                F.max("seen").alias("seen"))
+
+    def start():
+        recs = order_record_stream(spark, f"{run}/in").withColumn("seen", F.current_timestamp())
+        counts = recs.groupBy("order_status").agg(F.count(F.lit(1)).alias("total"),
+                                                  F.max("seen").alias("seen"))
+        return upsert_sink(counts, f"{run}/current", f"{run}/ckpt", "update", merge, ONCE)
+
+    for i, rows in enumerate([A, B, C]):
+        land(run, f"file{i + 1}.json", order_file(rows))
+        start().awaitTermination()
+    # The last batch is lost before it is recorded done and runs again on restart.
+    for name in ("2", ".2.crc"):
+        p = os.path.join(run, "ckpt", "commits", name)
+        if os.path.exists(p):
+            os.remove(p)
+    start().awaitTermination()
+    current = {r.order_status: r.total for r in read_current(spark, f"{run}/current").collect()}
+    assert current == RECORDED_COMPLETE[2]
