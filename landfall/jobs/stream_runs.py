@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.orders import ORDER_FIELDS, ORDER_SCHEMA
+from landfall.functions.orders import ORDER_FIELDS, ORDER_SCHEMA, defect_of
 from landfall.jobs.landing_sql import LANDING_SQL
 from landfall.operators.counting import fold_log
 from landfall.operators.words import explode_tokens, word_count
@@ -253,3 +253,41 @@ def word_totals_merge(spark: SparkSession, root: str) -> DataFrame:
     """Running word counts emitted in update mode and merged into a current table by word."""
     words = explode_tokens(note_line_stream_of(spark, root), keep=("batch_id",))
     return _running_then_upsert(spark, words, "word", "count", "word-upsert")
+
+
+def typed_ingest_with_quarantine(spark: SparkSession, root: str) -> str:
+    """Split the order stream into a clean typed table and a quarantine of defective raw lines.
+
+    Each micro-batch overwrites only its own landing-batch partitions in both folders, so a
+    replayed batch replaces its earlier attempt and no line lands in both or neither.
+    Returns the run folder holding ``clean`` and ``quarantine``.
+    """
+    run = new_run_folder(spark, "typed-ingest")
+    files = order_files(landing(spark, root)).select("file_id", "batch_id")
+    recs = decode_records(table_stream(spark, root, "order_lines").join(files, "file_id"),
+                          keep_value=True)
+    checked = recs.withColumn("defect", defect_of(F.struct(*[F.col(c) for c in recs.columns])))
+
+    def write(df: DataFrame, _epoch: int) -> None:
+        df.persist()
+        try:
+            for name, part in (("clean", df.where(F.col("defect").isNull())
+                                .select("file_id", "line_no", "batch_id", *ORDER_FIELDS)),
+                               ("quarantine", df.where(F.col("defect").isNotNull())
+                                .select("file_id", "line_no", "batch_id", "value", "defect"))):
+                (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy("batch_id").parquet(f"{run}/{name}"))
+        finally:
+            df.unpersist()
+
+    _run(checked.writeStream.outputMode("append").option("checkpointLocation", f"{run}/checkpoint")
+         .trigger(**ONCE).foreachBatch(write).start())
+    return run
+
+
+def order_typed_ingest_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The quarantine folder of the streaming typed ingest: defective raw lines and defect."""
+    run = typed_ingest_with_quarantine(spark, root)
+    schema = "file_id bigint, line_no int, value string, defect string, batch_id bigint"
+    return (spark.read.schema(schema).parquet(f"{run}/quarantine")
+            .select("file_id", "line_no", "batch_id", "value", "defect"))
