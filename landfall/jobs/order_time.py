@@ -13,6 +13,7 @@ from landfall.functions.timeparts import utc_date, utc_midnight
 from landfall.jobs.landing_sql import LANDING_SQL
 from landfall.operators.windows import watermark_by_batch, window_count
 from landfall.plans.records import order_files, order_records
+from landfall.session import new_run_folder
 from landfall.sources.landing import landing
 
 DAY_MICROS = 86_400_000_000
@@ -95,13 +96,19 @@ def daily_status_update_windows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_dropped_records(spark: SparkSession, root: str) -> DataFrame:
-    """Records the two-day watermark drops as too late: the late-data side output."""
+    """Records the two-day watermark drops as too late, written to a late-data folder
+    (partitioned by batch) and read back: the side output of the daily windows."""
     land = landing(spark, root)
     dated = _dated(spark, root)
-    rows = _judge(dated, _marks(land, dated))
-    return rows.where("dropped").select(
+    rows = _judge(dated, _marks(land, dated)).where("dropped").select(
         "file_id", "line_no", "batch_id", "order_date", "order_status",
         F.timestamp_micros("drop_before").alias("watermark_at"))
+    folder = new_run_folder(spark, "late-records")
+    rows.write.partitionBy("batch_id").parquet(folder)
+    schema = ("file_id bigint, line_no int, order_date date, order_status string, "
+              "watermark_at timestamp, batch_id bigint")
+    return spark.read.schema(schema).parquet(folder).select(
+        "file_id", "line_no", "batch_id", "order_date", "order_status", "watermark_at")
 
 
 def _days_late(spark: SparkSession, root: str) -> DataFrame:

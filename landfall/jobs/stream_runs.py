@@ -17,7 +17,7 @@ from landfall.functions.orders import ORDER_FIELDS, ORDER_SCHEMA, defect_of
 from landfall.jobs.landing_sql import LANDING_SQL
 from landfall.operators.counting import fold_log
 from landfall.operators.words import explode_tokens, word_count
-from landfall.plans.records import decode_records, note_files, order_files
+from landfall.plans.records import arrival_key, decode_records, note_files, order_files
 from landfall.session import new_run_folder
 from landfall.sources.landing import landing
 from landfall.functions.tokens import strip_cr
@@ -214,7 +214,7 @@ def order_current_status_merge(spark: SparkSession, root: str) -> DataFrame:
     latest record in arrival order and the number of deliveries so far."""
     run = new_run_folder(spark, "current-orders")
     recs = order_record_stream_of(spark, root).where(F.col("order_id").isNotNull())
-    arrival = F.struct("batch_id", "processing_at", "file_id", "line_no")
+    arrival = arrival_key()
     cols = ["order_status", "order_date", "order_customer_id", "last_batch_id"]
 
     def per_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -291,3 +291,54 @@ def order_typed_ingest_quarantine(spark: SparkSession, root: str) -> DataFrame:
     schema = "file_id bigint, line_no int, value string, defect string, batch_id bigint"
     return (spark.read.schema(schema).parquet(f"{run}/quarantine")
             .select("file_id", "line_no", "batch_id", "value", "defect"))
+
+
+def _earliest_by(keys: list[str], order: str, cols: list[str], counts: list[str] = ()):
+    """A merge that keeps, per key, the row earliest by ``order`` and sums ``counts``."""
+    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+        rows = batch if current is None else current.unionByName(batch)
+        aggs = [F.min_by(F.struct(*cols, order), order).alias("_v")]
+        aggs += [F.sum(c).cast("long").alias(c) for c in counts]
+        return (rows.groupBy(*keys).agg(*aggs)
+                .select(*keys, *[F.col(f"_v.{c}").alias(c) for c in cols],
+                        F.col(f"_v.{order}").alias(order), *counts))
+    return merge
+
+
+_FIRST_COLS = ["batch_id", "order_date", "order_customer_id", "order_status"]
+
+
+def _first_arrivals(spark: SparkSession, records: DataFrame, label: str) -> DataFrame:
+    """Keep the first record per order id in a checkpointed table merged batch by batch."""
+    run = new_run_folder(spark, label)
+    rows = records.withColumn("arrival", arrival_key()).select("order_id", *_FIRST_COLS, "arrival")
+    merge = _earliest_by(["order_id"], "arrival", _FIRST_COLS)
+    _run(upsert_sink(rows, f"{run}/seen", f"{run}/checkpoint", "append", merge, ONCE))
+    return read_current(spark, f"{run}/seen").select("order_id", *_FIRST_COLS)
+
+
+def order_dedup_by_id(spark: SparkSession, root: str) -> DataFrame:
+    """First arrival of each order id (null ids one group); seen ids kept in a table that each
+    micro-batch merges into, so later deliveries are dropped across batches and restarts."""
+    return _first_arrivals(spark, order_record_stream_of(spark, root), "dedup-by-id")
+
+
+def completed_orders_unique_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Each order id once, at its first delivery with status exactly COMPLETE."""
+    recs = (order_record_stream_of(spark, root)
+            .where((F.col("order_status") == "COMPLETE") & F.col("order_id").isNotNull()))
+    return _first_arrivals(spark, recs, "unique-completed")
+
+
+def distinct_note_lines(spark: SparkSession, root: str) -> DataFrame:
+    """One row per distinct note line with its first occurrence and number of occurrences,
+    kept in a table that every micro-batch merges into."""
+    run = new_run_folder(spark, "distinct-lines")
+    lines = note_line_stream_of(spark, root).select(
+        "value", F.col("file_id").alias("first_file_id"), F.col("line_no").alias("first_line_no"),
+        arrival_key().alias("arrival"),
+        F.lit(1).cast("long").alias("occurrences"))
+    merge = _earliest_by(["value"], "arrival", ["first_file_id", "first_line_no"], ["occurrences"])
+    _run(upsert_sink(lines, f"{run}/lines", f"{run}/checkpoint", "append", merge, ONCE))
+    return read_current(spark, f"{run}/lines").select("value", "first_file_id", "first_line_no",
+                                                      "occurrences")
