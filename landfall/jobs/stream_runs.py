@@ -25,7 +25,7 @@ from landfall.jobs.order_totals import STATUS_TOTALS_SQL
 from landfall.streaming.jobs import completed_orders, status_totals
 from landfall.streaming.sinks import (batch_log_sink, csv_stream_sink, parquet_stream_sink,
                                       read_batch_log, read_current, upsert_sink)
-from landfall.streaming.sources import table_stream
+from landfall.streaming.sources import stream_sql, table_stream
 
 ONCE = {"availableNow": True}
 
@@ -105,8 +105,8 @@ def _last_emitted(log: DataFrame) -> DataFrame:
 def status_totals_in_sql(spark: SparkSession, root: str, view: str = "orders") -> DataFrame:
     """The running status count as SQL text over a streaming view, in complete mode."""
     run = new_run_folder(spark, "status-totals-sql")
-    order_record_stream_of(spark, root).select(*ORDER_FIELDS).createOrReplaceTempView(view)
-    counts = spark.sql(STATUS_TOTALS_SQL.replace(" orders", f" {view}"))
+    counts = stream_sql(spark, STATUS_TOTALS_SQL.replace(" orders", f" {view}"),
+                        **{view: order_record_stream_of(spark, root).select(*ORDER_FIELDS)})
     _run(batch_log_sink(counts, f"{run}/log", f"{run}/checkpoint", "complete", ONCE))
     return _last_emitted(read_batch_log(spark, f"{run}/log")).select("order_status", "total")
 

@@ -16,6 +16,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from landfall.session import work_root
+
 # Folder names of the two watched folders, as recorded in landed_files.folder.
 ORDERS_FOLDER = "/landing/orders/incoming"
 NOTES_FOLDER = "/landing/notes/incoming"
@@ -52,8 +54,13 @@ def spread(df: DataFrame) -> DataFrame:
     Decoding JSON and splitting text cost CPU per line, so a table stored as a few large row
     groups would otherwise be decoded by a few tasks. The check happens at planning time; a
     large table already scans as many splits and is left as it is, without a shuffle.
+
+    The spread rows are a lazy checkpoint in the session's checkpoint folder: otherwise the
+    optimizer would push filters on decoded fields below the repartition, back into the
+    single scan task, together with the decoding they need.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    slots = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
     return df

@@ -59,3 +59,13 @@ def table_stream(spark: SparkSession, root: str, table: str, schema: str = LINE_
     """A landing table under ``root`` read as a stream."""
     return (spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
             .parquet(root))
+
+
+def stream_sql(spark: SparkSession, query: str, **views: DataFrame) -> DataFrame:
+    """Register each frame under its view name and run SQL text over them.
+
+    Over streaming frames the result is itself a stream, planned by Spark like any other.
+    """
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(query)

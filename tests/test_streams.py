@@ -17,7 +17,7 @@ from landfall.operators.counting import fold_log, running_count
 from landfall.operators.windows import window_count
 from landfall.streaming import jobs
 from landfall.streaming.sinks import batch_log_sink, read_batch_log, read_current, upsert_sink
-from landfall.streaming.sources import json_stream_source, order_record_stream
+from landfall.streaming.sources import json_stream_source, order_record_stream, stream_sql
 
 ONCE = {"availableNow": True}
 
@@ -247,3 +247,50 @@ def test_upsert_sink_merges_batches_and_replays_idempotently(spark, run):
     start().awaitTermination()
     current = {r.order_status: r.total for r in read_current(spark, f"{run}/current").collect()}
     assert current == RECORDED_COMPLETE[2]
+
+
+def test_sql_over_a_streaming_view_is_a_stream(spark, run):
+    land(run, "file1.json", order_file(A))
+    recs = order_record_stream(spark, f"{run}/in")
+    out = stream_sql(spark, "select order_id as id, order_status as status from orders "
+                            "where order_status = 'COMPLETE'", orders=recs)
+    assert out.isStreaming and out.columns == ["id", "status"]
+    counts = stream_sql(spark, "select order_status, count(*) as total from orders group by 1",
+                        orders=recs)
+    batch_log_sink(counts, f"{run}/log", f"{run}/ckpt", "complete", ONCE).awaitTermination()
+    assert log_by_batch(spark, f"{run}/log", "order_status", "total") == {0: RECORDED_COMPLETE[0]}
+
+
+def test_dedup_keeps_each_order_id_once_across_batches(spark, run):
+    for i, rows in enumerate([A, B, C]):
+        land(run, f"file{i + 1}.json", order_file(rows))
+        jobs.start_order_dedup(spark, f"{run}/in", f"{run}/out", f"{run}/ckpt",
+                               trigger=ONCE).awaitTermination()
+    got = spark.read.schema(ORDER_SCHEMA).parquet(f"{run}/out").collect()
+    assert sorted(r.order_id for r in got) == list(range(1, 11))
+    assert {r.order_id: r.order_status for r in got}[9] == "PENDING_PAYMENT"
+
+
+def test_daily_windows_with_watermark_emit_closed_days_once(spark, run):
+    def day_file(days):
+        return "\n".join(json.dumps({"order_id": i, "order_date": f"2024-03-{d:02d}",
+                                      "order_status": "COMPLETE"}) for i, d in enumerate(days))
+
+    key = "spark.sql.streaming.noDataMicroBatches.enabled"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        os.makedirs(f"{run}/in", exist_ok=True)
+        q = jobs.start_daily_status_windows(spark, f"{run}/in", f"{run}/log", f"{run}/ckpt")
+        for i, days in enumerate([[1, 1, 5], [1, 2], [2, 9], [3]]):
+            land(run, f"o{i}.json", day_file(days))
+            q.processAllAvailable()
+        q.stop()
+    finally:
+        spark.conf.set(key, old)
+    rows = read_batch_log(spark, f"{run}/log").collect()
+    # Watermarks: none, then the 3rd (batches 1-2), then the 7th (batch 3). Batch 1 still
+    # counts day 1 (drops lag one batch) and closes days 1 and 2; batch 2's day-2 row is
+    # dropped; batch 3 keeps its day-3 row (threshold still the 3rd) and closes days 3 and 5.
+    got = sorted((r.batch_id, r.window_start.day, r.total) for r in rows)
+    assert got == [(1, 1, 3), (1, 2, 1), (3, 3, 1), (3, 5, 1)]
