@@ -1,7 +1,6 @@
 """Approximate jobs against exact answers computed by brute force on the same tables."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from landfall.jobs import note_words, order_time, order_totals
 from landfall.operators.sketches import count_min_sketch, estimate_counts, sketch_shape
