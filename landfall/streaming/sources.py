@@ -20,9 +20,15 @@ from landfall.plans.records import decode_records
 
 LINE_SCHEMA = "file_id bigint, line_no int, value string"
 
+# How long the file source remembers a path it has read. A file rewritten under a remembered
+# name is skipped; after this age the name is forgotten and a rewrite would be read as new.
+# Each remembered path costs driver memory, so this bounds the seen-file list.
+SEEN_FILE_AGE = "31d"
 
-def _reader(spark: SparkSession, max_files_per_trigger: int | None):
-    r = spark.readStream
+
+def _reader(spark: SparkSession, max_files_per_trigger: int | None,
+            max_file_age: str = SEEN_FILE_AGE):
+    r = spark.readStream.option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
     return r
