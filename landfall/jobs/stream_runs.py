@@ -19,7 +19,7 @@ from landfall.operators.counting import fold_log
 from landfall.operators.words import explode_tokens, word_count
 from landfall.plans.records import arrival_key, decode_records, note_files, order_files
 from landfall.session import new_run_folder
-from landfall.sources.landing import landing
+from landfall.sources.landing import few_splits, landing
 from landfall.functions.tokens import strip_cr
 from landfall.jobs.order_totals import STATUS_TOTALS_SQL
 from landfall.streaming.jobs import completed_orders, status_totals
@@ -30,17 +30,26 @@ from landfall.streaming.sources import stream_sql, table_stream
 ONCE = {"availableNow": True}
 
 
+def _line_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """A line table as a stream, spread over the task slots when its files scan as fewer
+    splits than that (decoding is CPU-bound per line)."""
+    stream = table_stream(spark, root, table)
+    if few_splits(landing(spark, root).table(table)):
+        return stream.repartition(spark.sparkContext.defaultParallelism)
+    return stream
+
+
 def order_record_stream_of(spark: SparkSession, root: str) -> DataFrame:
     """The records of the landing zone's order folder as a stream, tagged with their batch."""
     files = order_files(landing(spark, root)).select(
         "file_id", "batch_id", "processing_at", "landed_at")
-    return decode_records(table_stream(spark, root, "order_lines").join(files, "file_id"))
+    return decode_records(_line_stream(spark, root, "order_lines").join(files, "file_id"))
 
 
 def note_line_stream_of(spark: SparkSession, root: str) -> DataFrame:
     """The text lines of the landing zone's note folder as a stream, tagged with their batch."""
     files = note_files(landing(spark, root)).select("file_id", "batch_id", "processing_at")
-    lines = table_stream(spark, root, "text_lines").join(files, "file_id")
+    lines = _line_stream(spark, root, "text_lines").join(files, "file_id")
     return lines.withColumn("value", strip_cr(F.col("value")))
 
 
@@ -264,7 +273,7 @@ def typed_ingest_with_quarantine(spark: SparkSession, root: str) -> str:
     """
     run = new_run_folder(spark, "typed-ingest")
     files = order_files(landing(spark, root)).select("file_id", "batch_id")
-    recs = decode_records(table_stream(spark, root, "order_lines").join(files, "file_id"),
+    recs = decode_records(_line_stream(spark, root, "order_lines").join(files, "file_id"),
                           keep_value=True)
     checked = recs.withColumn("defect", defect_of(F.struct(*[F.col(c) for c in recs.columns])))
 

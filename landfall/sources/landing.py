@@ -46,6 +46,11 @@ class Landing:
             "outage_id", "stopped_at", "resumed_at", "kind")
 
 
+def few_splits(df: DataFrame) -> bool:
+    """True when a table scans as fewer splits than the session has task slots."""
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a line table over all task slots when its scan yields fewer splits than that.
 
@@ -53,9 +58,8 @@ def spread(df: DataFrame) -> DataFrame:
     groups would otherwise be decoded by a few tasks. The check happens at planning time; a
     large table already scans as many splits and is left as it is, without a shuffle.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
+    if few_splits(df):
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
     return df
 
 
