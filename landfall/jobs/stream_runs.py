@@ -19,7 +19,7 @@ from landfall.operators.counting import fold_log
 from landfall.operators.words import explode_tokens, word_count
 from landfall.plans.records import arrival_key, decode_records, note_files, order_files
 from landfall.session import new_run_folder
-from landfall.sources.landing import few_splits, landing
+from landfall.sources.landing import few_splits, landing, spread_evenly
 from landfall.functions.tokens import strip_cr
 from landfall.jobs.order_totals import STATUS_TOTALS_SQL
 from landfall.streaming.jobs import completed_orders, status_totals
@@ -35,7 +35,7 @@ def _line_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
     splits than that (decoding is CPU-bound per line)."""
     stream = table_stream(spark, root, table)
     if few_splits(landing(spark, root).table(table)):
-        return stream.repartition(spark.sparkContext.defaultParallelism)
+        return spread_evenly(stream)
     return stream
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Folder names of the two watched folders, as recorded in landed_files.folder.
 ORDERS_FOLDER = "/landing/orders/incoming"
@@ -57,11 +58,23 @@ def spread(df: DataFrame) -> DataFrame:
     Decoding JSON and splitting text cost CPU per line, so a table stored as a few large row
     groups would otherwise be decoded by a few tasks. The check happens at planning time; a
     large table already scans as many splits and is left as it is, without a shuffle.
+
+    The spread ends in a filter on the (non-deterministic) partition id, which the optimizer
+    does not move filters across: filters on decoded fields stay after the spread instead of
+    being pushed back into the few scan tasks together with the decoding they need.
     """
     if few_splits(df):
-        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+        return spread_evenly(df)
     return df
 
 
+def spread_evenly(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over all task slots, as an optimizer barrier (see :func:`spread`)."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    cols = df.columns
+    return (df.repartition(slots).withColumn("_slot", F.spark_partition_id())
+            .where(F.col("_slot") >= 0).select(*cols))
+
+
 def landing(spark: SparkSession, root: str) -> Landing:
     return Landing(spark, root)
