@@ -44,7 +44,7 @@ def _marks(land, dated_or_counts: DataFrame) -> DataFrame:
                               WATERMARK_DELAY_MICROS)
 
 
-def _judge(rows: DataFrame, marks: DataFrame) -> DataFrame:
+def _flag_late(rows: DataFrame, marks: DataFrame) -> DataFrame:
     """Join rows (records or per-batch groups) with their batch's drop threshold."""
     return (rows.join(marks.select("batch_id", "drop_before"), "batch_id")
             .withColumn("window_end_us", F.unix_micros("event_time") + DAY_MICROS)
@@ -52,8 +52,8 @@ def _judge(rows: DataFrame, marks: DataFrame) -> DataFrame:
                                               F.lit(False))))
 
 
-def _judged_groups(spark: SparkSession, root: str) -> DataFrame:
-    """Dated records counted per (batch, day, status), each group judged kept or dropped.
+def _late_flagged_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Dated records counted per (batch, day, status), each group flagged kept or dropped.
 
     Records of one group share batch and window, so the late-data rule applies per group.
     The watermark figures are range windows over batch ids on this small aggregate: the
@@ -76,7 +76,7 @@ def _judged_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_status_append_windows(spark: SparkSession, root: str) -> DataFrame:
     """Windows emitted once by append mode: closed by the final watermark, kept rows only."""
-    groups = _judged_groups(spark, root)
+    groups = _late_flagged_groups(spark, root)
     kept = groups.where(~F.col("dropped") & (F.col("window_end_us") <= F.col("final_mark")))
     return (kept.groupBy("event_time", "order_status").agg(F.sum("n").cast("long").alias("total"))
             .select(F.col("event_time").alias("window_start"),
@@ -86,7 +86,7 @@ def daily_status_append_windows(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_status_update_windows(spark: SparkSession, root: str) -> DataFrame:
     """Update-mode log of the day windows: per batch, the windows it changed, with totals."""
-    kept = _judged_groups(spark, root).where(~F.col("dropped"))
+    kept = _late_flagged_groups(spark, root).where(~F.col("dropped"))
     cum = (Window.partitionBy("event_time", "order_status").orderBy("batch_id")
            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return kept.select(
@@ -100,7 +100,7 @@ def late_dropped_records(spark: SparkSession, root: str) -> DataFrame:
     (partitioned by batch) and read back: the side output of the daily windows."""
     land = landing(spark, root)
     dated = _dated(spark, root)
-    rows = _judge(dated, _marks(land, dated)).where("dropped").select(
+    rows = _flag_late(dated, _marks(land, dated)).where("dropped").select(
         "file_id", "line_no", "batch_id", "order_date", "order_status",
         F.timestamp_micros("drop_before").alias("watermark_at"))
     folder = new_run_folder(spark, "late-records")
@@ -172,25 +172,25 @@ _WATERMARK_SQL = _DATED_SQL + """
 , ms AS (SELECT batch_id, max(m) OVER (ORDER BY batch_id) AS max_seen FROM mx)
 , wm AS (SELECT batch_id, max_seen, lag(max_seen) OVER (ORDER BY batch_id) - 172800000000 AS watermark FROM ms)
 , wb AS (SELECT batch_id, max_seen, watermark, lag(watermark) OVER (ORDER BY batch_id) AS drop_before FROM wm)
-, judged AS (SELECT d.*, w.drop_before, coalesce(d.eus + 86400000000 <= w.drop_before, false) AS dropped
+, flagged AS (SELECT d.*, w.drop_before, coalesce(d.eus + 86400000000 <= w.drop_before, false) AS dropped
              FROM dated d JOIN wb w USING (batch_id))"""
 
 DAILY_STATUS_APPEND_WINDOWS_SQL = LANDING_SQL + _WATERMARK_SQL + """
 SELECT make_timestamp(eus) AS window_start, make_timestamp(eus + 86400000000) AS window_end,
        order_status, count(*)::BIGINT AS total
-FROM judged
+FROM flagged
 WHERE NOT dropped AND eus + 86400000000 <= (SELECT max(max_seen) FROM wb) - 172800000000
 GROUP BY ALL"""
 
 DAILY_STATUS_UPDATE_WINDOWS_SQL = LANDING_SQL + _WATERMARK_SQL + """
-, per AS (SELECT batch_id, eus, order_status, count(*) AS n FROM judged WHERE NOT dropped GROUP BY ALL)
+, per AS (SELECT batch_id, eus, order_status, count(*) AS n FROM flagged WHERE NOT dropped GROUP BY ALL)
 SELECT batch_id, make_timestamp(eus) AS window_start, make_timestamp(eus + 86400000000) AS window_end,
        order_status, sum(n) OVER (PARTITION BY eus, order_status ORDER BY batch_id)::BIGINT AS total
 FROM per"""
 
 LATE_DROPPED_RECORDS_SQL = LANDING_SQL + _WATERMARK_SQL + """
 SELECT file_id, line_no, batch_id, order_date, order_status, make_timestamp(drop_before) AS watermark_at
-FROM judged WHERE dropped"""
+FROM flagged WHERE dropped"""
 
 _DAYS_LATE_SQL = """
 , late AS (SELECT *, make_timestamp(pus)::DATE AS processing_date,

@@ -21,7 +21,7 @@ from landfall.streaming.sources import json_stream_source, order_record_stream,
 
 ONCE = {"availableNow": True}
 
-# Order files shaped like the recorded example run (ids 1-10, one order day); made up here.
+# Small order files made up for the tests: ids 1-10, one order day, four statuses.
 A = [(1, "CLOSED"), (2, "PENDING_PAYMENT"), (3, "COMPLETE"), (4, "CLOSED")]
 B = [(5, "COMPLETE"), (6, "COMPLETE"), (7, "COMPLETE"), (8, "PROCESSING"),
      (9, "PENDING_PAYMENT"), (10, "PENDING_PAYMENT")]
@@ -64,23 +64,23 @@ def run_status(spark, run, files, mode):
     return log_by_batch(spark, f"{run}/log", "order_status", "total")
 
 
-RECORDED_COMPLETE = {0: {"CLOSED": 2, "COMPLETE": 1, "PENDING_PAYMENT": 1},
+ABC_COMPLETE = {0: {"CLOSED": 2, "COMPLETE": 1, "PENDING_PAYMENT": 1},
                      1: {"CLOSED": 2, "COMPLETE": 4, "PENDING_PAYMENT": 3, "PROCESSING": 1},
                      2: {"CLOSED": 2, "COMPLETE": 7, "PENDING_PAYMENT": 4, "PROCESSING": 3}}
-RECORDED_UPDATE = {0: {"CLOSED": 2, "COMPLETE": 1, "PENDING_PAYMENT": 1},
+ABC_UPDATE = {0: {"CLOSED": 2, "COMPLETE": 1, "PENDING_PAYMENT": 1},
                    1: {"COMPLETE": 4, "PENDING_PAYMENT": 3, "PROCESSING": 1},
                    2: {"COMPLETE": 7, "PENDING_PAYMENT": 4, "PROCESSING": 3}}
 
 
-def test_complete_mode_recorded_sequence(spark, run):
-    assert run_status(spark, run, [A, B, C], "complete") == RECORDED_COMPLETE
+def test_complete_mode_emits_every_key_each_batch(spark, run):
+    assert run_status(spark, run, [A, B, C], "complete") == ABC_COMPLETE
 
 
-def test_update_mode_recorded_sequence(spark, run):
-    assert run_status(spark, run, [A, B, C], "update") == RECORDED_UPDATE
+def test_update_mode_emits_touched_keys_with_totals(spark, run):
+    assert run_status(spark, run, [A, B, C], "update") == ABC_UPDATE
 
 
-def test_shipped_sequence_both_modes(spark, tmp_path):
+def test_repeated_file_content_both_modes(spark, tmp_path):
     comp = run_status(spark, str(tmp_path / "c"), [A, B, B, B], "complete")
     upd = run_status(spark, str(tmp_path / "u"), [A, B, B, B], "update")
     assert comp[2] == {"CLOSED": 2, "COMPLETE": 7, "PENDING_PAYMENT": 5, "PROCESSING": 2}
@@ -94,14 +94,14 @@ def test_backlog_is_one_first_batch(spark, run):
     land(run, "file2.json", order_file(B))
     jobs.start_status_totals(spark, f"{run}/in", f"{run}/log", f"{run}/ckpt", "complete",
                              ONCE).awaitTermination()
-    assert log_by_batch(spark, f"{run}/log", "order_status", "total") == {0: RECORDED_COMPLETE[1]}
+    assert log_by_batch(spark, f"{run}/log", "order_status", "total") == {0: ABC_COMPLETE[1]}
 
 
 def test_folded_update_log_equals_last_complete_batch(spark, tmp_path):
     upd_run = str(tmp_path / "u")
     run_status(spark, upd_run, [A, B, C], "update")
     folded = fold_log(read_batch_log(spark, f"{upd_run}/log"), ["order_status"], ["total"])
-    assert {r.order_status: r.total for r in folded.collect()} == RECORDED_COMPLETE[2]
+    assert {r.order_status: r.total for r in folded.collect()} == ABC_COMPLETE[2]
 
 
 def condition_of(start):
@@ -180,7 +180,7 @@ def test_crashed_batch_log_is_replaced_not_duplicated(spark, run):
             q.awaitTermination()
         except StreamingQueryException:
             assert i == 1
-    assert log_by_batch(spark, f"{run}/log", "order_status", "total") == RECORDED_UPDATE
+    assert log_by_batch(spark, f"{run}/log", "order_status", "total") == ABC_UPDATE
 
 
 def test_word_count_modes(spark, run):
@@ -246,7 +246,7 @@ def test_upsert_sink_merges_batches_and_replays_idempotently(spark, run):
             os.remove(p)
     start().awaitTermination()
     current = {r.order_status: r.total for r in read_current(spark, f"{run}/current").collect()}
-    assert current == RECORDED_COMPLETE[2]
+    assert current == ABC_COMPLETE[2]
 
 
 def test_sql_over_a_streaming_view_is_a_stream(spark, run):
@@ -258,7 +258,7 @@ def test_sql_over_a_streaming_view_is_a_stream(spark, run):
     counts = stream_sql(spark, "select order_status, count(*) as total from orders group by 1",
                         orders=recs)
     batch_log_sink(counts, f"{run}/log", f"{run}/ckpt", "complete", ONCE).awaitTermination()
-    assert log_by_batch(spark, f"{run}/log", "order_status", "total") == {0: RECORDED_COMPLETE[0]}
+    assert log_by_batch(spark, f"{run}/log", "order_status", "total") == {0: ABC_COMPLETE[0]}
 
 
 def test_dedup_keeps_each_order_id_once_across_batches(spark, run):
