@@ -29,6 +29,11 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
     return note_lines(landing(spark, root))
 
 
+def _token_total(spark: SparkSession, root: str):
+    """All tokens of all lines, as a scalar: per-line token counts summed, no word shuffle."""
+    return _lines(spark, root).select(F.sum(token_count(F.col("value")))).scalar()
+
+
 def text_line_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Each line of a read note file, exactly as written (trailing CR removed)."""
     return _lines(spark, root).select("file_id", "line_no", "batch_id", "value")
@@ -102,7 +107,7 @@ def distinct_words_running(spark: SparkSession, root: str) -> DataFrame:
 def top_words(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """The k most frequent tokens, ties broken by the word in code-point order."""
     counts = word_totals(spark, root)
-    total = counts.select(F.sum("count")).scalar()
+    total = _token_total(spark, root)
     top = counts.orderBy(F.col("count").desc(), F.col("word")).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("count").desc(), F.col("word")))
     return top.select(rank.alias("rank"), "word", "count", (F.col("count") / total).alias("share"))
@@ -198,8 +203,8 @@ def approx_word_counts(spark: SparkSession, root: str, eps: float = 0.0001,
 def approx_top_words(spark: SparkSession, root: str, share: float = 0.001, eps: float = 0.0001,
                      delta: float = 0.0001) -> DataFrame:
     """Heavy hitters: tokens whose sketched count reaches ``share`` of all tokens."""
-    est, toks = _sketched_counts(spark, root, eps, delta)
-    total = toks.select(F.count(F.lit(1))).scalar()
+    est, _ = _sketched_counts(spark, root, eps, delta)
+    total = _token_total(spark, root)
     return (est.where(F.col("est_count") >= total * F.lit(share))
             .select("word", F.col("est_count").cast("double").alias("est_count")))
 
