@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import decontamination, language_model, mixing, secrets, simhash, toxicity
+from landfall.llm import decontamination, language_model, main_text, mixing, nearest, secrets, simhash, toxicity, warc
 from landfall.llm.frames import table
+from landfall.session import new_run_folder
 
 
 def _fold(parts: int, column: str = "doc_id") -> Column:
@@ -58,3 +59,29 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Where documents hold benchmark items, with up to a fifth of an item's words edited."""
     return decontamination.find_benchmark_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    pages = table(spark, folder, "pages").select("page_id", "url", "html")
+    return main_text.extract_main_text(pages).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Archives all web pages as WARC records, repeated payloads once, and lists what a reader of
+    the archives finds."""
+    path = new_run_folder(spark, "archives")
+    warc.write_archives(table(spark, folder, "pages"), path)
+    found = warc.read_archives(spark, path)
+    page = lambda c: F.substring_index(c, ":", -1).cast("long")
+    sizes = found.where("type = 'response'").select(F.col("record_id").alias("origin"), F.col("payload_bytes").alias("origin_bytes"),
+                                                    F.col("found_digest").alias("origin_digest"))
+    found = found.drop("payload").join(sizes, F.coalesce("refers_to", "record_id") == F.col("origin"), "left")
+    return found.select(page("record_id").alias("page_id"), F.col("origin_bytes").alias("payload_bytes"),
+                        F.col("origin_digest").alias("payload_digest"), F.col("type").alias("record_type"),
+                        page("refers_to").alias("refers_to"))
+
+
+def top_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors with the largest inner products for every 20th vector, exactly."""
+    return nearest.largest_products(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20, scale=64)
