@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from landfall.llm import context_tree as ct
 from landfall.llm.frames import parts_for, settled, text_bytes
 
-BLOCK_BYTES = 24_000_000
+BLOCK_BYTES = 16_000_000
 FAN_IN = 64
 #: Texts that are sorted at one time; their numbers fill the free byte of a gram.
 BATCH = 256
