@@ -44,10 +44,23 @@ def blank_line(value: Column) -> Column:
     return value.rlike(r"^\s*$")
 
 
-def parse_object(value: Column) -> Column:
-    """The line as a VARIANT when it is one complete JSON object, else null."""
-    text_ok = value.rlike(r"^\s*\{") & value.rlike(r"\}\s*$")
-    return F.when(text_ok, F.try_parse_json(value))
+# Stands behind a line while it is parsed, to tell whether the parser got to the line's end.
+_LINE_END = "end of line"
+
+
+def parse_line(value: Column) -> Column:
+    """The line and a mark behind it as a VARIANT array, null if that is no JSON.
+
+    Spark's parser ignores what follows a complete value, so a line alone could hold two objects.
+    """
+    text = F.concat(F.lit("["), value, F.lit(f',"{_LINE_END}"]'))
+    return F.when(value.rlike(r"^\s*\{") & value.rlike(r"\}\s*$"), F.try_parse_json(text))
+
+
+def _only_object(parsed: Column) -> Column:
+    """The line's object if the mark follows it directly, else null."""
+    end = F.try_variant_get(parsed, "$[1]", "string")
+    return F.when(end == _LINE_END, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def _typed(name: str, fv: Column, jtype: Column) -> Column:
@@ -68,11 +81,12 @@ def _state(is_object: Column, jtype: Column, parsed: Column) -> Column:
 def decode_order_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """Add is_object, the four parsed fields and their states to a frame of raw lines.
 
-    Decoding runs in three projections (parse, extract fields, type them) so that each JSON
-    text is parsed once per row and each field extracted once.
+    Each JSON text is parsed once per row: the parsed value comes out of a generator, below
+    which filters on decoded fields are not moved together with a copy of the parsing.
     """
     base = lines.columns
-    parsed = lines.withColumn("_v", parse_object(F.col(value)))
+    parsed = lines.select(*base, F.inline(F.array(F.struct(parse_line(F.col(value)).alias("_line")))))
+    parsed = parsed.select(*base, F.inline(F.array(F.struct(_only_object(F.col("_line")).alias("_v")))))
     fields = parsed.select(
         *base, F.col("_v").isNotNull().alias("is_object"),
         *[F.try_variant_get("_v", f"$.{f}", "variant").alias(f"_{f}") for f in ORDER_FIELDS])

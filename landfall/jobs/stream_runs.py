@@ -9,19 +9,21 @@ a fresh output/checkpoint pair under the session's checkpoint folder; the query
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.orders import ORDER_FIELDS, ORDER_SCHEMA, defect_of
 from landfall.jobs.landing_sql import LANDING_SQL
-from landfall.operators.counting import fold_log
+from landfall.operators.counting import complete_log, fold_log, update_log
 from landfall.operators.words import explode_tokens, word_count
 from landfall.plans.records import arrival_key, decode_records, note_files, order_files
 from landfall.session import new_run_folder
-from landfall.sources.landing import few_splits, landing, spread_evenly
+from landfall.sources.landing import landing
 from landfall.functions.tokens import strip_cr
-from landfall.jobs.order_totals import STATUS_TOTALS_SQL
+from landfall.jobs.order_totals import BACKLOG_FIRST_START, STATUS_TOTALS_SQL
 from landfall.streaming.jobs import completed_orders, status_totals
 from landfall.streaming.sinks import (batch_log_sink, csv_stream_sink, parquet_stream_sink,
                                       read_batch_log, read_current, upsert_sink)
@@ -30,27 +32,20 @@ from landfall.streaming.sources import stream_sql, table_stream
 ONCE = {"availableNow": True}
 
 
-def _line_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """A line table as a stream, spread over the task slots when its files scan as fewer
-    splits than that (decoding is CPU-bound per line)."""
-    stream = table_stream(spark, root, table)
-    if few_splits(landing(spark, root).table(table)):
-        return spread_evenly(stream)
-    return stream
-
-
-def order_record_stream_of(spark: SparkSession, root: str) -> DataFrame:
+def order_record_stream_of(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
+                           first_start: dt.datetime | None = None) -> DataFrame:
     """The records of the landing zone's order folder as a stream, tagged with their batch."""
-    files = order_files(landing(spark, root)).select(
+    files = order_files(landing(spark, root), first_start).select(
         "file_id", "batch_id", "processing_at", "landed_at")
-    return decode_records(_line_stream(spark, root, "order_lines").join(files, "file_id"))
+    lines = table_stream(spark, root, "order_lines", max_files_per_trigger=max_files_per_trigger)
+    return decode_records(lines.join(files, "file_id"))
 
 
-def note_line_stream_of(spark: SparkSession, root: str) -> DataFrame:
+def note_line_stream_of(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The text lines of the landing zone's note folder as a stream, tagged with their batch."""
     files = note_files(landing(spark, root)).select("file_id", "batch_id", "processing_at")
-    lines = _line_stream(spark, root, "text_lines").join(files, "file_id")
-    return lines.withColumn("value", strip_cr(F.col("value")))
+    lines = table_stream(spark, root, "text_lines", max_files_per_trigger=max_files_per_trigger)
+    return lines.join(files, "file_id").withColumn("value", strip_cr(F.col("value")))
 
 
 def _run(query) -> None:
@@ -59,6 +54,15 @@ def _run(query) -> None:
         raise query.exception()
 
 
+def _run_restarted(start) -> None:
+    """Run a query, stop it after its first micro-batch and resume it from its checkpoint."""
+    query = start()
+    while query.isActive and query.lastProgress is None:
+        query.awaitTermination(1)
+    query.stop()
+    _run(start())
+
+
 def completed_orders_csv_feed(spark: SparkSession, root: str) -> DataFrame:
     """Append records with status exactly COMPLETE to a CSV folder; read back what it holds."""
     run = new_run_folder(spark, "completed-orders-csv")
@@ -67,6 +71,15 @@ def completed_orders_csv_feed(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(ORDER_SCHEMA).csv(f"{run}/out")
 
 
+def completed_orders_feed_restart(spark: SparkSession, root: str) -> DataFrame:
+    """The CSV feed stopped on its way and resumed from its checkpoint, one input file per
+    micro-batch. A micro-batch that the stop cut short runs again and shows once."""
+    run = new_run_folder(spark, "completed-orders-restart")
+    feed = completed_orders(order_record_stream_of(spark, root, max_files_per_trigger=1))
+    _run_restarted(lambda: csv_stream_sink(feed, f"{run}/out", f"{run}/checkpoint", ONCE))
+    return spark.read.schema(ORDER_SCHEMA).csv(f"{run}/out")
+
+
 def completed_orders_parquet_feed(spark: SparkSession, root: str) -> DataFrame:
     """The completed-order feed as appended Parquet files, types kept exactly."""
     run = new_run_folder(spark, "completed-orders-parquet")
@@ -90,19 +103,18 @@ def order_archive_by_date(spark: SparkSession, root: str) -> DataFrame:
 def order_append_batch_log(spark: SparkSession, root: str) -> DataFrame:
     """Every record once, in append mode, into a log partitioned by its landing batch.
 
-    Each micro-batch overwrites only the batch partitions it holds, so running a micro-batch
-    again after a crash replaces its earlier attempt instead of adding to it.
+    Each micro-batch writes under its own id, so running it again after a crash replaces its
+    earlier attempt and nothing else, even if a landing batch spans several micro-batches.
     """
     run = new_run_folder(spark, "order-batch-log")
     recs = order_record_stream_of(spark, root).select("batch_id", *ORDER_FIELDS)
 
-    def write(df: DataFrame, _epoch: int) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(f"{run}/out"))
+    def write(df: DataFrame, epoch: int) -> None:
+        df.write.mode("overwrite").partitionBy("batch_id").parquet(f"{run}/out/epoch={epoch}")
 
     _run(recs.writeStream.outputMode("append").option("checkpointLocation", f"{run}/checkpoint")
          .trigger(**ONCE).foreachBatch(write).start())
-    schema = "order_id bigint, order_date date, order_customer_id bigint, order_status string, batch_id bigint"
+    schema = "order_id bigint, order_date date, order_customer_id bigint, order_status string, epoch bigint, batch_id bigint"
     return spark.read.schema(schema).parquet(f"{run}/out").select("batch_id", *ORDER_FIELDS)
 
 
@@ -134,6 +146,58 @@ def _update_then_fold(spark: SparkSession, counts: DataFrame, keys: list[str], l
     return fold_log(read_batch_log(spark, f"{run}/log"), keys, ["total"]).select(*keys, "total")
 
 
+def _batch_counts(spark: SparkSession, stream: DataFrame, key: str, label: str, restart: bool = False) -> DataFrame:
+    """Rows per landing batch and key, counted in a stream's checkpointed state."""
+    run = new_run_folder(spark, label)
+    counts = stream.groupBy(F.col("batch_id").alias("landing_batch"), key).agg(F.count(F.lit(1)).alias("n"))
+    start = lambda: batch_log_sink(counts, f"{run}/log", f"{run}/checkpoint", "update", ONCE)
+    _run_restarted(start) if restart else _run(start())
+    latest = fold_log(read_batch_log(spark, f"{run}/log"), ["landing_batch", key], ["n"])
+    return latest.select(F.col("landing_batch").alias("batch_id"), key, "n")
+
+
+def status_totals_update_log(spark: SparkSession, root: str) -> DataFrame:
+    """After each landing batch, the statuses that received records in it with running totals.
+
+    The landing zone's history reaches the stream in micro-batches of its own, so the state keeps
+    a count per landing batch, and the log is derived from those few counts.
+    """
+    counts = _batch_counts(spark, order_record_stream_of(spark, root), "order_status", "status-update")
+    return update_log(counts, ["order_status"])
+
+
+def status_totals_complete_log(spark: SparkSession, root: str) -> DataFrame:
+    """After each landing batch, every status seen so far with its running total."""
+    last = order_files(landing(spark, root)).select(F.max("batch_id")).scalar()
+    return complete_log(status_totals_update_log(spark, root), ["order_status"], last)
+
+
+def status_totals_restart(spark: SparkSession, root: str) -> DataFrame:
+    """The update log of a job that is stopped on its way and resumed from its checkpoint."""
+    records = order_record_stream_of(spark, root, max_files_per_trigger=1)
+    return update_log(_batch_counts(spark, records, "order_status", "status-restart", restart=True), ["order_status"])
+
+
+def status_totals_backlog_start(spark: SparkSession, root: str) -> DataFrame:
+    """The update log of a job first started late: every file waiting then is in batch 0."""
+    records = order_record_stream_of(spark, root, first_start=BACKLOG_FIRST_START)
+    return update_log(_batch_counts(spark, records, "order_status", "status-backlog"), ["order_status"])
+
+
+def word_count_update_log(spark: SparkSession, root: str) -> DataFrame:
+    """After each landing batch, the words that occurred in it with running counts."""
+    words = explode_tokens(note_line_stream_of(spark, root), keep=("batch_id",))
+    return update_log(_batch_counts(spark, words, "word", "words-update"), ["word"], name="count")
+
+
+def word_count_restart(spark: SparkSession, root: str) -> DataFrame:
+    """The running word count stopped on its way and resumed from its checkpoint."""
+    run = new_run_folder(spark, "words-restart")
+    counts = word_count(note_line_stream_of(spark, root, max_files_per_trigger=1))
+    _run_restarted(lambda: batch_log_sink(counts, f"{run}/log", f"{run}/checkpoint", "update", ONCE))
+    return fold_log(read_batch_log(spark, f"{run}/log"), ["word"], ["count"]).select("word", "count")
+
+
 def customer_running_count(spark: SparkSession, root: str) -> DataFrame:
     """Records per customer as update-mode state, merged into a current table."""
     counts = order_record_stream_of(spark, root).groupBy("order_customer_id").agg(
@@ -207,10 +271,11 @@ SELECT order_customer_id, order_status, count(*)::BIGINT AS total FROM recs GROU
 
 
 def _latest_by(keys: list[str], order: str, cols: list[str], counts: list[str] = ()):
-    """A merge that keeps, per key, the row latest by ``order`` and sums ``counts``."""
+    """A merge that keeps, per key, the row latest by ``order``, of equals the one with the
+    largest ``cols`` (running totals only grow), and sums ``counts``."""
     def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
         rows = batch if current is None else current.unionByName(batch)
-        aggs = [F.max_by(F.struct(*cols, order), order).alias("_v")]
+        aggs = [F.max_by(F.struct(*cols, order), F.struct(order, *cols)).alias("_v")]
         aggs += [F.sum(c).cast("long").alias(c) for c in counts]
         return (rows.groupBy(*keys).agg(*aggs)
                 .select(*keys, *[F.col(f"_v.{c}").alias(c) for c in cols],
@@ -267,25 +332,24 @@ def word_totals_merge(spark: SparkSession, root: str) -> DataFrame:
 def typed_ingest_with_quarantine(spark: SparkSession, root: str) -> str:
     """Split the order stream into a clean typed table and a quarantine of defective raw lines.
 
-    Each micro-batch overwrites only its own landing-batch partitions in both folders, so a
-    replayed batch replaces its earlier attempt and no line lands in both or neither.
+    Each micro-batch writes under its own id in both folders, so a replayed one replaces its
+    earlier attempt and no line lands in both or neither.
     Returns the run folder holding ``clean`` and ``quarantine``.
     """
     run = new_run_folder(spark, "typed-ingest")
     files = order_files(landing(spark, root)).select("file_id", "batch_id")
-    recs = decode_records(_line_stream(spark, root, "order_lines").join(files, "file_id"),
+    recs = decode_records(table_stream(spark, root, "order_lines").join(files, "file_id"),
                           keep_value=True)
     checked = recs.withColumn("defect", defect_of(F.struct(*[F.col(c) for c in recs.columns])))
 
-    def write(df: DataFrame, _epoch: int) -> None:
+    def write(df: DataFrame, epoch: int) -> None:
         df.persist()
         try:
             for name, part in (("clean", df.where(F.col("defect").isNull())
                                 .select("file_id", "line_no", "batch_id", *ORDER_FIELDS)),
                                ("quarantine", df.where(F.col("defect").isNotNull())
                                 .select("file_id", "line_no", "batch_id", "value", "defect"))):
-                (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("batch_id").parquet(f"{run}/{name}"))
+                part.write.mode("overwrite").partitionBy("batch_id").parquet(f"{run}/{name}/epoch={epoch}")
         finally:
             df.unpersist()
 
@@ -297,7 +361,7 @@ def typed_ingest_with_quarantine(spark: SparkSession, root: str) -> str:
 def order_typed_ingest_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """The quarantine folder of the streaming typed ingest: defective raw lines and defect."""
     run = typed_ingest_with_quarantine(spark, root)
-    schema = "file_id bigint, line_no int, value string, defect string, batch_id bigint"
+    schema = "file_id bigint, line_no int, value string, defect string, epoch bigint, batch_id bigint"
     return (spark.read.schema(schema).parquet(f"{run}/quarantine")
             .select("file_id", "line_no", "batch_id", "value", "defect"))
 
