@@ -7,7 +7,10 @@ scores to the labels teaches the sentence scores, which then tell where a text o
 
 from __future__ import annotations
 
+import math
 import re
+from array import array
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,8 +21,8 @@ from pyspark.sql import functions as F
 from landfall.llm.frames import widened
 
 #: Labelled documents that the model is fitted to, at most; every document is scored.
-SAMPLE = 5000
-STEPS = 600
+SAMPLE = 4000
+STEPS = 1000
 #: Beginnings of words that count as features, in letters.
 BEGINNINGS = (4, 5, 6, 7)
 
@@ -69,68 +72,77 @@ class ToxicityModel:
         return [m.span() for m in _SENTENCE.finditer(text) if self.score(m[0]) >= least]
 
 
-def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """start, start + 1, ... for each start and size, one after the other."""
-    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+def _telling(texts: list[str], labels: list[int]) -> set[str]:
+    """Features that toxic texts hold more often than chance explains: the likelihood ratio of the
+    two shares outweighs the number of features tried. Otherwise the many rare words of a toxic
+    text would take the blame of the few that offend."""
+    toxic, clean = Counter(), Counter()
+    of = lambda text: {f for w in set(_PIECES.findall(text.lower())) for f in features(w)}
+    for text, label in zip(texts, labels):
+        if label:
+            toxic.update(of(text))
+    for text, label in zip(texts, labels):
+        if not label:
+            clean.update(of(text) & toxic.keys())
+    names, base = list(toxic), sum(labels) / len(labels)
+    hits = np.array([toxic[f] for f in names], float)
+    misses = np.array([clean[f] for f in names], float)
+    share = hits / (hits + misses)
+    ratio = hits * np.log(share / base) + misses * np.log(np.maximum(1 - share, 1e-12) / (1 - base))
+    return {f for f, s, r in zip(names, share, ratio) if s > base and r > math.log(len(names))}
 
 
 def fit(texts: list[str], labels: list[int], steps: int = STEPS, penalty: float = 1e-5) -> ToxicityModel:
-    """Fits sentence scores to document labels.
-
-    Only features that toxic texts hold more often than chance explains get a weight: the
-    likelihood ratio of the two shares must outweigh the number of features tried. Otherwise the
-    many rare words of a toxic text would take the blame of the few that offend.
-    """
-    words: dict[str, int] = {}
-    tokens, sentence, owner = [], [], []
+    """Fits sentence scores to document labels, by the features that tell toxic texts from others."""
+    if len(set(labels)) < 2:
+        return ToxicityModel({}, -20.0)
+    names = {f: i for i, f in enumerate(sorted(_telling(texts, labels)))}
+    feature, sentence, owner, known = array("i"), array("i"), array("i"), {}
+    plain = np.zeros(len(texts))  # sentences without such features, which are all alike
     for d, text in enumerate(texts):
         for part in re.split(r"[.!?\n]", text.lower()):
             if own := _PIECES.findall(part):
-                tokens += [words.setdefault(w, len(words)) for w in own]
-                sentence += [len(owner)] * len(own)
-                owner.append(d)
-    if not owner or len(set(labels)) < 2:
-        return ToxicityModel({}, -20.0 if not any(labels) else 0.0)
-    tokens, sentence, owner, labels = np.array(tokens), np.array(sentence), np.array(owner), np.array(labels, float)
-    names: dict[str, int] = {}
-    of_word = [[names.setdefault(f, len(names)) for f in features(w)] for w in words]
-    sizes = np.array([len(x) for x in of_word])
-    word_at = np.repeat(np.arange(len(of_word)), sizes)
-    feature = np.concatenate([np.array(x) for x in of_word])
-    pairs = np.unique(np.repeat(owner[sentence], sizes[tokens]).astype(np.int64) * len(names)
-                      + feature[_ranges(np.cumsum(sizes)[tokens] - sizes[tokens], sizes[tokens])])
-    texts_with = np.bincount(pairs % len(names), minlength=len(names))
-    toxic_with = np.bincount(pairs % len(names), labels[pairs // len(names)], len(names))
-    share, base = np.maximum(toxic_with / texts_with, 1e-12), labels.mean()
-    ratio = toxic_with * np.log(share / base) + (texts_with - toxic_with) * np.log(np.maximum(1 - share, 1e-12) / (1 - base))
-    kept = (share > base) & (ratio > np.log(len(names)))
-
-    telling = np.bincount(word_at, kept[feature], len(words))[tokens] > 0
-    tokens, sentence = tokens[telling], sentence[telling]
+                for w in own:
+                    if w not in known:
+                        known[w] = [names[f] for f in features(w) if f in names]
+                found = [f for w in own for f in known[w]]
+                if found:
+                    feature.extend(found)
+                    sentence.extend([len(owner)] * len(found))
+                    owner.append(d)
+                else:
+                    plain[d] += 1
+    feature, sentence, owner = (np.array(x, np.int64) for x in (feature, sentence, owner))
+    labels = np.array(labels, float)
 
     theta, bias = np.zeros(len(names)), -5.0
     mean, square = np.zeros(len(names) + 1), np.zeros(len(names) + 1)
     for step in range(1, steps + 1):
-        weight = np.bincount(word_at, theta[feature], len(words))
-        p = 1 / (1 + np.exp(-np.clip(np.bincount(sentence, weight[tokens], len(owner)) + bias, -30, 30)))
-        clean = np.bincount(owner, np.log1p(-np.minimum(p, 1 - 1e-12)), len(labels))
+        logit = np.bincount(sentence, theta[feature], len(owner)) + bias
+        p = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
+        p_plain = 1 / (1 + np.exp(-bias))
+        clean = np.bincount(owner, np.log1p(-np.minimum(p, 1 - 1e-12)), len(labels)) + plain * np.log1p(-p_plain)
         chance = np.clip(1 - np.exp(clean), 1e-9, 1)
         # d loss / d logit of a sentence: p for a clean text, -p (1 - P) / P for a toxic one.
-        slope = p * np.where(labels == 1, -(1 - chance) / chance, 1.0)[owner] / len(labels)
-        by_word = np.bincount(tokens, slope[sentence], len(words))
-        gradient = np.append((np.bincount(feature, by_word[word_at], len(names)) + penalty * theta) * kept, slope.sum())
+        pull = np.where(labels == 1, -(1 - chance) / chance, 1.0) / len(labels)
+        slope = p * pull[owner]
+        gradient = np.append(np.bincount(feature, slope[sentence], len(names)) + penalty * theta, slope.sum() + p_plain * (plain @ pull))
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         move = 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         theta, bias = theta - move[:-1], bias - move[-1]
-    return ToxicityModel({f: float(theta[i]) for f, i in names.items() if kept[i] and abs(theta[i]) > 1e-3}, float(bias))
+    return ToxicityModel({f: float(theta[i]) for f, i in names.items()}, float(bias))
 
 
 def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
           sample: int = SAMPLE) -> ToxicityModel:
     """Fits a model to at most sample labelled documents, chosen by a hash of their key."""
     known = labels.where(F.col(label).isin(0, 1)).groupBy(F.col(key).alias("_k")).agg(F.max(label).alias("_y"))
+    keys = documents.where(F.col(text).isNotNull()).select(F.col(key).alias("_k")).distinct().join(known, "_k")
+    # The sample is drawn from keys alone: a sort that carried the texts would gather too many.
+    drawn = keys.orderBy(F.xxhash64(F.col("_k").cast("string")), "_k").limit(sample)
     rows = (documents.where(F.col(text).isNotNull()).select(F.col(key).alias("_k"), F.col(text).alias("_t"))
-            .join(known, "_k").orderBy(F.xxhash64(F.col("_k").cast("string")), F.xxhash64("_t")).limit(sample).collect())
+            .join(F.broadcast(drawn), "_k").select("_k", "_t", "_y").toLocalIterator())
+    rows = sorted(rows)
     return fit([r["_t"] for r in rows], [int(r["_y"]) for r in rows])
 
 
