@@ -80,15 +80,15 @@ def link_quotations(messages: DataFrame, conversation: str = "conv_id", turn: st
         F.size(F.array_distinct(F.flatten(F.collect_list("parts")))).alias("n_linked"))
     answers = settled(answers)
 
-    # Each step doubles how far back a message's thread is known.
-    known = answers.select("c", "t", F.col("reply_to").alias("thread"))
-    while True:
+    # Each step doubles how far back a message's thread is known; those that got to its first
+    # message are done.
+    known = answers.select("c", "t", F.col("reply_to").alias("thread"), F.lit(True).alias("moved"))
+    while not known.where("moved").isEmpty():
         back = known.select("c", F.col("t").alias("thread"), F.col("thread").alias("further"))
-        further = settled(known.join(back, ["c", "thread"], "left").select(
-            "c", "t", F.coalesce("further", "thread").alias("thread"), F.col("further").isNotNull().alias("moved")))
-        known = further.drop("moved")
-        if further.where("moved").isEmpty():
-            break
+        further = known.where("moved").drop("moved").join(back, ["c", "thread"], "left").select(
+            "c", "t", F.coalesce("further", "thread").alias("thread"), F.col("further").isNotNull().alias("moved"))
+        known = settled(further.unionByName(known.where("not moved")))
+    known = known.drop("moved")
     links = answers.join(known, ["c", "t"])
     n_quotes = F.size(F.array_distinct(F.transform(F.filter("_passages", lambda p: p["level"] > 0), lambda p: p["part"])))
     return read.join(links, (F.col(conversation) == F.col("c")) & (F.col(turn) == F.col("t")), "left").select(
