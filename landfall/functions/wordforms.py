@@ -41,7 +41,8 @@ def _make_udf():
     def forms(tokens: pd.Series) -> pd.Series:
         return tokens.map(lambda t: None if t is None else fold(t))
 
-    return F.pandas_udf(forms, "string")
+    # Non-deterministic, so that Spark runs it once even where a filter and the output both use it.
+    return F.pandas_udf(forms, "string").asNondeterministic()
 
 
 _udf = []

@@ -8,6 +8,8 @@ collapsed before the shuffle.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,11 +36,6 @@ def _token_total(spark: SparkSession, root: str):
     return _lines(spark, root).select(F.sum(token_count(F.col("value")))).scalar()
 
 
-def text_line_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Each line of a read note file, exactly as written (trailing CR removed)."""
-    return _lines(spark, root).select("file_id", "line_no", "batch_id", "value")
-
-
 def line_token_arrays(spark: SparkSession, root: str) -> DataFrame:
     """Each note line with its list of tokens."""
     return _lines(spark, root).select("file_id", "line_no",
@@ -185,28 +182,26 @@ def approx_distinct_words(spark: SparkSession, root: str, lg_config_k: int = 16)
     return toks.agg(hll_distinct(F.col("word"), lg_config_k).cast("double").alias("distinct_words"))
 
 
-def _sketched_counts(spark: SparkSession, root: str, eps: float, delta: float) -> tuple:
-    toks = explode_tokens(_lines(spark, root))
-    width, depth = sketch_shape(eps, delta)
-    sketch = count_min_sketch(toks, "word", width, depth)
-    words = toks.select("word").distinct()
-    return estimate_counts(words, "word", sketch, width, depth), toks
-
-
 def approx_word_counts(spark: SparkSession, root: str, eps: float = 0.0001,
                        delta: float = 0.001) -> DataFrame:
     """Count of every token estimated from a count-min sketch: never under the true count."""
-    est, _ = _sketched_counts(spark, root, eps, delta)
+    toks = explode_tokens(_lines(spark, root))
+    width, depth = sketch_shape(eps, delta)
+    sketch = count_min_sketch(toks, "word", width, depth)
+    est = estimate_counts(toks.select("word").distinct(), "word", sketch, width, depth)
     return est.select("word", F.col("est_count").cast("long").alias("est_count"))
 
 
-def approx_top_words(spark: SparkSession, root: str, share: float = 0.001, eps: float = 0.0001,
-                     delta: float = 0.0001) -> DataFrame:
-    """Heavy hitters: tokens whose sketched count reaches ``share`` of all tokens."""
-    est, _ = _sketched_counts(spark, root, eps, delta)
-    total = _token_total(spark, root)
-    return (est.where(F.col("est_count") >= total * F.lit(share))
-            .select("word", F.col("est_count").cast("double").alias("est_count")))
+def approx_top_words(spark: SparkSession, root: str, share: float = 0.001, tracked: int = 100_000) -> DataFrame:
+    """Heavy hitters: tokens whose estimated count reaches ``share`` of all tokens.
+
+    One frequent-items summary of at most ``tracked`` tokens finds them, whatever the vocabulary.
+    """
+    summary = explode_tokens(_lines(spark, root)).agg(
+        F.count(F.lit(1)).alias("total"),
+        F.approx_top_k("word", F.lit(math.ceil(2 / share)), F.lit(tracked)).alias("top"))
+    return (summary.select("total", F.inline("top")).where(F.col("count") >= F.col("total") * share)
+            .select(F.col("item").alias("word"), F.col("count").cast("double").alias("est_count")))
 
 
 # DuckDB statements of what the jobs above return, over views named after the landing tables.

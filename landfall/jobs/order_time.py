@@ -52,47 +52,32 @@ def _flag_late(rows: DataFrame, marks: DataFrame) -> DataFrame:
                                               F.lit(False))))
 
 
-def _late_flagged_groups(spark: SparkSession, root: str) -> DataFrame:
-    """Dated records counted per (batch, day, status), each group flagged kept or dropped.
-
-    Records of one group share batch and window, so the late-data rule applies per group.
-    The watermark figures are range windows over batch ids on this small aggregate: the
-    drop threshold of batch b is the greatest event time of batches up to b - 2 minus the
-    delay (empty batches keep their ids, so the range is by value), and the final watermark
-    is the greatest event time of all minus the delay. One pass over the records suffices.
-    """
-    counts = (_dated(spark, root).groupBy("batch_id", "event_time", "order_status")
-              .agg(F.count(F.lit(1)).alias("n"))
-              .withColumn("event_us", F.unix_micros("event_time")))
-    by_batch = Window.orderBy("batch_id")
-    up_to_two_before = by_batch.rangeBetween(Window.unboundedPreceding, -2)
-    drop_before = F.max("event_us").over(up_to_two_before) - F.lit(WATERMARK_DELAY_MICROS)
-    final = F.max("event_us").over(Window.partitionBy()) - F.lit(WATERMARK_DELAY_MICROS)
-    end = F.col("event_us") + F.lit(DAY_MICROS)
-    return (counts.withColumn("drop_before", drop_before).withColumn("final_mark", final)
-            .withColumn("window_end_us", end)
-            .withColumn("dropped", F.coalesce(end <= F.col("drop_before"), F.lit(False))))
-
-
-def daily_status_append_windows(spark: SparkSession, root: str) -> DataFrame:
-    """Windows emitted once by append mode: closed by the final watermark, kept rows only."""
-    groups = _late_flagged_groups(spark, root)
-    kept = groups.where(~F.col("dropped") & (F.col("window_end_us") <= F.col("final_mark")))
-    return (kept.groupBy("event_time", "order_status").agg(F.sum("n").cast("long").alias("total"))
-            .select(F.col("event_time").alias("window_start"),
-                    F.timestamp_micros(F.unix_micros("event_time") + DAY_MICROS).alias("window_end"),
-                    "order_status", "total"))
-
-
-def daily_status_update_windows(spark: SparkSession, root: str) -> DataFrame:
-    """Update-mode log of the day windows: per batch, the windows it changed, with totals."""
-    kept = _late_flagged_groups(spark, root).where(~F.col("dropped"))
-    cum = (Window.partitionBy("event_time", "order_status").orderBy("batch_id")
-           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return kept.select(
-        "batch_id", F.col("event_time").alias("window_start"),
-        F.timestamp_micros(F.unix_micros("event_time") + DAY_MICROS).alias("window_end"),
-        "order_status", F.sum("n").over(cum).cast("long").alias("total"))
+def _kept_groups(counts: DataFrame, marks: DataFrame) -> DataFrame:
+    """Counts per (batch, day, status) without the late ones. Records of one group share batch and
+    window, so the late-data rule applies to the group."""
+    return _flag_late(counts, marks).where(~F.col("dropped"))
+
+
+def _window() -> list:
+    return [F.col("event_time").alias("window_start"), F.timestamp_micros("window_end_us").alias("window_end"),
+            F.col("order_status")]
+
+
+def closed_windows(land, counts: DataFrame) -> DataFrame:
+    """Day windows that end at or before the final watermark, from counts per (batch_id,
+    event_time, order_status)."""
+    marks = _marks(land, counts)
+    final = marks.select(F.max("max_seen") - F.lit(WATERMARK_DELAY_MICROS)).scalar()
+    closed = _kept_groups(counts, marks).where(F.col("window_end_us") <= final)
+    return closed.groupBy(*_window()).agg(F.sum("n").cast("long").alias("total"))
+
+
+def window_updates(land, counts: DataFrame) -> DataFrame:
+    """Per batch the day windows it changed, with running totals, from the same counts."""
+    so_far = (Window.partitionBy("event_time", "order_status").orderBy("batch_id")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return _kept_groups(counts, _marks(land, counts)).select(
+        "batch_id", *_window(), F.sum("n").over(so_far).cast("long").alias("total"))
 
 
 def late_dropped_records(spark: SparkSession, root: str) -> DataFrame:

@@ -12,21 +12,23 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.orders import ORDER_FIELDS, ORDER_SCHEMA, defect_of
 from landfall.jobs.landing_sql import LANDING_SQL
-from landfall.operators.counting import complete_log, fold_log, update_log
+from landfall.functions.timeparts import utc_midnight
+from landfall.jobs import order_time
+from landfall.operators.counting import complete_log, fold_log, per_batch_counts, update_log
 from landfall.operators.words import explode_tokens, word_count
 from landfall.plans.records import arrival_key, decode_records, note_files, order_files
 from landfall.session import new_run_folder
 from landfall.sources.landing import landing
 from landfall.functions.tokens import strip_cr
+from landfall.jobs.order_records import ORDER_VIEW_PROJECTION_SQL
 from landfall.jobs.order_totals import BACKLOG_FIRST_START, STATUS_TOTALS_SQL
 from landfall.streaming.jobs import completed_orders, status_totals
-from landfall.streaming.sinks import (batch_log_sink, csv_stream_sink, parquet_stream_sink,
-                                      read_batch_log, read_current, upsert_sink)
+from landfall.streaming.sinks import batch_log_sink, csv_stream_sink, parquet_stream_sink, read_batch_log
 from landfall.streaming.sources import stream_sql, table_stream
 
 ONCE = {"availableNow": True}
@@ -80,12 +82,35 @@ def completed_orders_feed_restart(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(ORDER_SCHEMA).csv(f"{run}/out")
 
 
+def _appended(spark: SparkSession, stream: DataFrame, label: str) -> DataFrame:
+    """The rows that a stream appends to a Parquet folder."""
+    run = new_run_folder(spark, label)
+    _run(parquet_stream_sink(stream, f"{run}/out", f"{run}/checkpoint", trigger=ONCE))
+    return spark.read.schema(stream.schema).parquet(f"{run}/out")
+
+
 def completed_orders_parquet_feed(spark: SparkSession, root: str) -> DataFrame:
     """The completed-order feed as appended Parquet files, types kept exactly."""
-    run = new_run_folder(spark, "completed-orders-parquet")
-    _run(parquet_stream_sink(completed_orders(order_record_stream_of(spark, root)),
-                             f"{run}/out", f"{run}/checkpoint", trigger=ONCE))
-    return spark.read.schema(ORDER_SCHEMA).parquet(f"{run}/out")
+    return _appended(spark, completed_orders(order_record_stream_of(spark, root)), "completed-orders-parquet")
+
+
+def order_json_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Every record of the order folder as a typed row tagged with file, line and batch."""
+    records = order_record_stream_of(spark, root)
+    return _appended(spark, records.select("file_id", "line_no", "batch_id", *ORDER_FIELDS), "order-ingest")
+
+
+def text_line_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Each line of a read note file, exactly as written (trailing CR removed)."""
+    lines = note_line_stream_of(spark, root)
+    return _appended(spark, lines.select("file_id", "line_no", "batch_id", "value"), "line-ingest")
+
+
+def order_view_sql_projection(spark: SparkSession, root: str, view: str = "orders") -> DataFrame:
+    """SQL text over the order stream under a view name; its result is a stream that is appended."""
+    records = order_record_stream_of(spark, root).select(*ORDER_FIELDS)
+    projected = stream_sql(spark, ORDER_VIEW_PROJECTION_SQL.replace(" orders", f" {view}"), **{view: records})
+    return _appended(spark, projected, "order-projection")
 
 
 def order_archive_by_date(spark: SparkSession, root: str) -> DataFrame:
@@ -140,20 +165,27 @@ def word_count_complete(spark: SparkSession, root: str) -> DataFrame:
     return _last_emitted(read_batch_log(spark, f"{run}/log")).select("word", "count")
 
 
-def _update_then_fold(spark: SparkSession, counts: DataFrame, keys: list[str], label: str) -> DataFrame:
+def _current(spark: SparkSession, stream: DataFrame, keys: list[str], values: list[Column], label: str) -> DataFrame:
+    """Aggregates of a stream per key, as they stand after its last micro-batch.
+
+    They are kept in checkpointed state. Each micro-batch logs the keys it touched and no others,
+    and a key's latest logged row is its current one, so no table is ever written anew.
+    """
     run = new_run_folder(spark, label)
-    _run(batch_log_sink(counts, f"{run}/log", f"{run}/checkpoint", "update", ONCE))
-    return fold_log(read_batch_log(spark, f"{run}/log"), keys, ["total"]).select(*keys, "total")
+    table = stream.groupBy(*keys).agg(*values)
+    _run(batch_log_sink(table, f"{run}/log", f"{run}/checkpoint", "update", ONCE))
+    names = [c for c in table.columns if c not in keys]
+    return fold_log(read_batch_log(spark, f"{run}/log"), keys, names, last_name="_logged").drop("_logged")
 
 
-def _batch_counts(spark: SparkSession, stream: DataFrame, key: str, label: str, restart: bool = False) -> DataFrame:
-    """Rows per landing batch and key, counted in a stream's checkpointed state."""
+def _batch_counts(spark: SparkSession, stream: DataFrame, keys: list[str], label: str, restart: bool = False) -> DataFrame:
+    """Rows per landing batch and keys, counted in a stream's checkpointed state."""
     run = new_run_folder(spark, label)
-    counts = stream.groupBy(F.col("batch_id").alias("landing_batch"), key).agg(F.count(F.lit(1)).alias("n"))
+    counts = stream.groupBy(F.col("batch_id").alias("landing_batch"), *keys).agg(F.count(F.lit(1)).alias("n"))
     start = lambda: batch_log_sink(counts, f"{run}/log", f"{run}/checkpoint", "update", ONCE)
     _run_restarted(start) if restart else _run(start())
-    latest = fold_log(read_batch_log(spark, f"{run}/log"), ["landing_batch", key], ["n"])
-    return latest.select(F.col("landing_batch").alias("batch_id"), key, "n")
+    latest = fold_log(read_batch_log(spark, f"{run}/log"), ["landing_batch", *keys], ["n"])
+    return latest.select(F.col("landing_batch").alias("batch_id"), *keys, "n")
 
 
 def status_totals_update_log(spark: SparkSession, root: str) -> DataFrame:
@@ -162,7 +194,7 @@ def status_totals_update_log(spark: SparkSession, root: str) -> DataFrame:
     The landing zone's history reaches the stream in micro-batches of its own, so the state keeps
     a count per landing batch, and the log is derived from those few counts.
     """
-    counts = _batch_counts(spark, order_record_stream_of(spark, root), "order_status", "status-update")
+    counts = _batch_counts(spark, order_record_stream_of(spark, root), ["order_status"], "status-update")
     return update_log(counts, ["order_status"])
 
 
@@ -175,19 +207,19 @@ def status_totals_complete_log(spark: SparkSession, root: str) -> DataFrame:
 def status_totals_restart(spark: SparkSession, root: str) -> DataFrame:
     """The update log of a job that is stopped on its way and resumed from its checkpoint."""
     records = order_record_stream_of(spark, root, max_files_per_trigger=1)
-    return update_log(_batch_counts(spark, records, "order_status", "status-restart", restart=True), ["order_status"])
+    return update_log(_batch_counts(spark, records, ["order_status"], "status-restart", restart=True), ["order_status"])
 
 
 def status_totals_backlog_start(spark: SparkSession, root: str) -> DataFrame:
     """The update log of a job first started late: every file waiting then is in batch 0."""
     records = order_record_stream_of(spark, root, first_start=BACKLOG_FIRST_START)
-    return update_log(_batch_counts(spark, records, "order_status", "status-backlog"), ["order_status"])
+    return update_log(_batch_counts(spark, records, ["order_status"], "status-backlog"), ["order_status"])
 
 
 def word_count_update_log(spark: SparkSession, root: str) -> DataFrame:
     """After each landing batch, the words that occurred in it with running counts."""
     words = explode_tokens(note_line_stream_of(spark, root), keep=("batch_id",))
-    return update_log(_batch_counts(spark, words, "word", "words-update"), ["word"], name="count")
+    return update_log(_batch_counts(spark, words, ["word"], "words-update"), ["word"], name="count")
 
 
 def word_count_restart(spark: SparkSession, root: str) -> DataFrame:
@@ -200,17 +232,14 @@ def word_count_restart(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_running_count(spark: SparkSession, root: str) -> DataFrame:
     """Records per customer as update-mode state, merged into a current table."""
-    counts = order_record_stream_of(spark, root).groupBy("order_customer_id").agg(
-        F.count(F.lit(1)).alias("total"))
-    return _update_then_fold(spark, counts, ["order_customer_id"], "customer-counts")
+    return _current(spark, order_record_stream_of(spark, root), ["order_customer_id"],
+                    [F.count(F.lit(1)).alias("total")], "customer-counts")
 
 
 def customer_status_totals(spark: SparkSession, root: str) -> DataFrame:
     """Records per customer and status as update-mode state, merged into a current table."""
-    counts = order_record_stream_of(spark, root).groupBy("order_customer_id", "order_status").agg(
-        F.count(F.lit(1)).alias("total"))
-    return _update_then_fold(spark, counts, ["order_customer_id", "order_status"],
-                             "customer-status-counts")
+    return _current(spark, order_record_stream_of(spark, root), ["order_customer_id", "order_status"],
+                    [F.count(F.lit(1)).alias("total")], "customer-status-counts")
 
 
 def _attempt(spark: SparkSession, start) -> tuple[str | None, str | None, bool]:
@@ -270,63 +299,60 @@ CUSTOMER_STATUS_TOTALS_SQL = LANDING_SQL + """
 SELECT order_customer_id, order_status, count(*)::BIGINT AS total FROM recs GROUP BY ALL"""
 
 
-def _latest_by(keys: list[str], order: str, cols: list[str], counts: list[str] = ()):
-    """A merge that keeps, per key, the row latest by ``order``, of equals the one with the
-    largest ``cols`` (running totals only grow), and sums ``counts``."""
-    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        rows = batch if current is None else current.unionByName(batch)
-        aggs = [F.max_by(F.struct(*cols, order), F.struct(order, *cols)).alias("_v")]
-        aggs += [F.sum(c).cast("long").alias(c) for c in counts]
-        return (rows.groupBy(*keys).agg(*aggs)
-                .select(*keys, *[F.col(f"_v.{c}").alias(c) for c in cols],
-                        F.col(f"_v.{order}").alias(order), *counts))
-    return merge
+def order_current_status_merge(spark: SparkSession, root: str) -> DataFrame:
+    """The current-orders table: per order id the latest record in arrival order and the number of
+    deliveries so far, brought up to date by each micro-batch."""
+    records = order_record_stream_of(spark, root).where(F.col("order_id").isNotNull())
+    latest = F.max_by(F.struct("order_status", "order_date", "order_customer_id",
+                               F.col("batch_id").alias("last_batch_id")), arrival_key())
+    current = _current(spark, records, ["order_id"],
+                       [latest.alias("latest"), F.count(F.lit(1)).alias("deliveries")], "current-orders")
+    return current.select("order_id", "latest.*", "deliveries")
 
 
-def order_current_status_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert each micro-batch of records into a current-orders table keyed by order id: the
-    latest record in arrival order and the number of deliveries so far."""
-    run = new_run_folder(spark, "current-orders")
-    recs = order_record_stream_of(spark, root).where(F.col("order_id").isNotNull())
-    arrival = arrival_key()
-    cols = ["order_status", "order_date", "order_customer_id", "last_batch_id"]
-
-    def per_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        latest = (batch.withColumn("arrival", arrival)
-                  .withColumn("last_batch_id", F.col("batch_id"))
-                  .groupBy("order_id").agg(
-                      F.max_by(F.struct(*cols, "arrival"), "arrival").alias("_v"),
-                      F.count(F.lit(1)).alias("deliveries"))
-                  .select("order_id", *[F.col(f"_v.{c}").alias(c) for c in cols],
-                          "_v.arrival", "deliveries"))
-        return _latest_by(["order_id"], "arrival", cols, ["deliveries"])(current, latest)
-
-    _run(upsert_sink(recs, f"{run}/current", f"{run}/checkpoint", "append", per_batch, ONCE))
-    return read_current(spark, f"{run}/current").select("order_id", *cols[:-1], "last_batch_id",
-                                                        "deliveries")
-
-
-def _running_then_upsert(spark: SparkSession, stream: DataFrame, key: str, value: str,
-                         label: str) -> DataFrame:
-    """Running count per key with the latest landing batch, in update mode, upserted by key."""
-    counts = stream.groupBy(key).agg(F.count(F.lit(1)).alias(value),
-                                     F.max("batch_id").alias("last_batch_id"))
-    run = new_run_folder(spark, label)
-    merge = _latest_by([key], "last_batch_id", [value])
-    _run(upsert_sink(counts, f"{run}/current", f"{run}/checkpoint", "update", merge, ONCE))
-    return read_current(spark, f"{run}/current").select(key, value, "last_batch_id")
+def current_status_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per current status: each order counted once, under its latest status."""
+    return order_current_status_merge(spark, root).groupBy("order_status").agg(F.count(F.lit(1)).alias("orders"))
 
 
 def status_totals_upsert_fold(spark: SparkSession, root: str) -> DataFrame:
-    """Running status totals emitted in update mode and upserted into a current table."""
-    return _running_then_upsert(spark, order_record_stream_of(spark, root), "order_status",
-                                "total", "status-upsert")
+    """Running status totals emitted in update mode and folded into a current table."""
+    return _current(spark, order_record_stream_of(spark, root), ["order_status"],
+                    [F.count(F.lit(1)).alias("total"), F.max("batch_id").alias("last_batch_id")], "status-upsert")
 
 
 def word_totals_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Running word counts emitted in update mode and merged into a current table by word."""
+    """Running word counts emitted in update mode and folded into a current table by word."""
     words = explode_tokens(note_line_stream_of(spark, root), keep=("batch_id",))
-    return _running_then_upsert(spark, words, "word", "count", "word-upsert")
+    return _current(spark, words, ["word"],
+                    [F.count(F.lit(1)).alias("count"), F.max("batch_id").alias("last_batch_id")], "word-upsert")
+
+
+def approx_distinct_orders_per_status(spark: SparkSession, root: str, lg_config_k: int = 16) -> DataFrame:
+    """Estimated distinct order ids per status from one HLL sketch per status in the stream's state.
+
+    A sketch has a fixed size (2^k buckets) whatever the number of orders; repeats never change
+    it. Relative error is about 0.4%.
+    """
+    sketches = _current(spark, order_record_stream_of(spark, root), ["order_status"],
+                        [F.hll_sketch_agg("order_id", lg_config_k).alias("sketch")], "distinct-orders")
+    return sketches.select("order_status", F.hll_sketch_estimate("sketch").cast("double").alias("orders"))
+
+
+def _day_counts(spark: SparkSession, root: str, label: str) -> DataFrame:
+    dated = (order_record_stream_of(spark, root).where(F.col("order_date").isNotNull())
+             .withColumn("event_time", utc_midnight(F.col("order_date"))))
+    return _batch_counts(spark, dated, ["event_time", "order_status"], label)
+
+
+def daily_status_append_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Day windows as append mode emits them: once, when the two-day watermark has passed their end."""
+    return order_time.closed_windows(landing(spark, root), _day_counts(spark, root, "windows-append"))
+
+
+def daily_status_update_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Update-mode log of the day windows: per landing batch the windows it changed, with totals."""
+    return order_time.window_updates(landing(spark, root), _day_counts(spark, root, "windows-update"))
 
 
 def typed_ingest_with_quarantine(spark: SparkSession, root: str) -> str:
@@ -366,52 +392,36 @@ def order_typed_ingest_quarantine(spark: SparkSession, root: str) -> DataFrame:
             .select("file_id", "line_no", "batch_id", "value", "defect"))
 
 
-def _earliest_by(keys: list[str], order: str, cols: list[str], counts: list[str] = ()):
-    """A merge that keeps, per key, the row earliest by ``order`` and sums ``counts``."""
-    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        rows = batch if current is None else current.unionByName(batch)
-        aggs = [F.min_by(F.struct(*cols, order), order).alias("_v")]
-        aggs += [F.sum(c).cast("long").alias(c) for c in counts]
-        return (rows.groupBy(*keys).agg(*aggs)
-                .select(*keys, *[F.col(f"_v.{c}").alias(c) for c in cols],
-                        F.col(f"_v.{order}").alias(order), *counts))
-    return merge
-
-
-_FIRST_COLS = ["batch_id", "order_date", "order_customer_id", "order_status"]
-
-
 def _first_arrivals(spark: SparkSession, records: DataFrame, label: str) -> DataFrame:
-    """Keep the first record per order id in a checkpointed table merged batch by batch."""
-    run = new_run_folder(spark, label)
-    rows = records.withColumn("arrival", arrival_key()).select("order_id", *_FIRST_COLS, "arrival")
-    merge = _earliest_by(["order_id"], "arrival", _FIRST_COLS)
-    _run(upsert_sink(rows, f"{run}/seen", f"{run}/checkpoint", "append", merge, ONCE))
-    return read_current(spark, f"{run}/seen").select("order_id", *_FIRST_COLS)
+    """The first record per order id in arrival order; the ids seen are kept in the stream's state."""
+    first = F.min_by(F.struct("batch_id", "order_date", "order_customer_id", "order_status"), arrival_key())
+    return _current(spark, records, ["order_id"], [first.alias("first")], label).select("order_id", "first.*")
 
 
 def order_dedup_by_id(spark: SparkSession, root: str) -> DataFrame:
-    """First arrival of each order id (null ids one group); seen ids kept in a table that each
-    micro-batch merges into, so later deliveries are dropped across batches and restarts."""
+    """First arrival of each order id (null ids one group); later deliveries are dropped, across
+    micro-batches and restarts."""
     return _first_arrivals(spark, order_record_stream_of(spark, root), "dedup-by-id")
 
 
+def dedup_status_totals_complete_log(spark: SparkSession, root: str) -> DataFrame:
+    """After each landing batch, the orders so far per status of their first arrival."""
+    counts = per_batch_counts(order_dedup_by_id(spark, root), ["order_status"])
+    last = order_files(landing(spark, root)).select(F.max("batch_id")).scalar()
+    return complete_log(update_log(counts, ["order_status"]), ["order_status"], last)
+
+
 def completed_orders_unique_feed(spark: SparkSession, root: str) -> DataFrame:
     """Each order id once, at its first delivery with status exactly COMPLETE."""
-    recs = (order_record_stream_of(spark, root)
-            .where((F.col("order_status") == "COMPLETE") & F.col("order_id").isNotNull()))
-    return _first_arrivals(spark, recs, "unique-completed")
+    completed = (order_record_stream_of(spark, root)
+                 .where((F.col("order_status") == "COMPLETE") & F.col("order_id").isNotNull()))
+    return _first_arrivals(spark, completed, "unique-completed")
 
 
 def distinct_note_lines(spark: SparkSession, root: str) -> DataFrame:
-    """One row per distinct note line with its first occurrence and number of occurrences,
-    kept in a table that every micro-batch merges into."""
-    run = new_run_folder(spark, "distinct-lines")
-    lines = note_line_stream_of(spark, root).select(
-        "value", F.col("file_id").alias("first_file_id"), F.col("line_no").alias("first_line_no"),
-        arrival_key().alias("arrival"),
-        F.lit(1).cast("long").alias("occurrences"))
-    merge = _earliest_by(["value"], "arrival", ["first_file_id", "first_line_no"], ["occurrences"])
-    _run(upsert_sink(lines, f"{run}/lines", f"{run}/checkpoint", "append", merge, ONCE))
-    return read_current(spark, f"{run}/lines").select("value", "first_file_id", "first_line_no",
-                                                      "occurrences")
+    """One row per distinct note line with its first occurrence and number of occurrences."""
+    first = F.min_by(F.struct(F.col("file_id").alias("first_file_id"), F.col("line_no").alias("first_line_no")),
+                     arrival_key())
+    lines = _current(spark, note_line_stream_of(spark, root), ["value"],
+                     [first.alias("first"), F.count(F.lit(1)).alias("occurrences")], "distinct-lines")
+    return lines.select("value", "first.*", "occurrences")

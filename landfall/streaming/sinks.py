@@ -74,47 +74,3 @@ def read_batch_log(spark: SparkSession, path: str, schema: str | None = None) ->
         r = r.schema(schema)
     df = r.parquet(path)
     return df.withColumn("batch_id", F.col("batch_id").cast("long"))
-
-
-def _snapshot_before(spark: SparkSession, path: str, batch_id: int) -> str | None:
-    """Folder of the latest snapshot written by a batch before ``batch_id``, if any."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    versions = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v=") and name[2:].isdigit():
-            if int(name[2:]) < batch_id and fs.exists(
-                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                versions.append(int(name[2:]))
-    return f"{path}/v={max(versions)}" if versions else None
-
-
-def upsert_sink(stream: DataFrame, path: str, checkpoint: str, mode: str,
-                merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-                trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
-    """Merge every micro-batch into a current table.
-
-    ``merge(current, batch)`` returns the new table (``current`` is None for the first
-    batch). Batch N reads the snapshot of the latest earlier batch and writes its result as
-    snapshot ``v=N``; a replayed batch rewrites its own snapshot from the same input, so
-    re-applying a batch changes nothing and the table survives restarts.
-    """
-    def handle(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        before = _snapshot_before(spark, path, batch_id)
-        current = spark.read.parquet(before) if before else None
-        merge(current, df).write.mode("overwrite").parquet(f"{path}/v={batch_id}")
-
-    return _writer(stream, checkpoint, mode, trigger, name).foreachBatch(handle).start()
-
-
-def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The latest complete snapshot of a table kept by :func:`upsert_sink`."""
-    latest = _snapshot_before(spark, path, 1 << 62)
-    if latest is None:
-        raise FileNotFoundError(f"no snapshot under {path}")
-    return spark.read.parquet(latest)

@@ -39,7 +39,7 @@ def test_window_laws(spark, odd):
     weekly = order_time.weekly_sliding_status_counts(spark, odd).agg(F.sum("total")).first()[0]
     assert weekly == 7 * dated
     dropped = order_time.late_dropped_records(spark, odd).count()
-    kept = order_time.daily_status_update_windows(spark, odd)
+    kept = stream_runs.daily_status_update_windows(spark, odd)
     last_totals = kept.groupBy("window_start", "order_status").agg(F.max("total").alias("t"))
     assert last_totals.agg(F.sum("t")).first()[0] + dropped == dated
 
@@ -54,7 +54,7 @@ def test_vocabulary_laws(spark, odd):
 
 
 def test_current_status_laws(spark, odd):
-    cur = order_totals.current_status_totals(spark, odd).agg(F.sum("orders")).first()[0]
+    cur = stream_runs.current_status_totals(spark, odd).agg(F.sum("orders")).first()[0]
     ids = records_of(landing(spark, odd)).where("order_id is not null").select("order_id").distinct().count()
     assert cur == ids
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from landfall.jobs import note_words, order_time, order_totals
+from landfall.jobs import note_words, order_time, order_totals, stream_runs
 from landfall.operators.sketches import count_min_sketch, estimate_counts, sketch_shape
 from tests.compare import duck
 
@@ -60,7 +60,7 @@ def test_distinct_orders_per_status_within_three_percent(spark, root):
     exact = {r.order_status: r.orders
              for r in order_totals.distinct_orders_per_status(spark, root).collect()}
     est = {r.order_status: r.orders
-           for r in order_totals.approx_distinct_orders_per_status(spark, root).collect()}
+           for r in stream_runs.approx_distinct_orders_per_status(spark, root).collect()}
     assert set(est) == set(exact)
     for k, v in exact.items():
         assert (est[k] == 0) if v == 0 else abs(est[k] - v) <= 0.03 * v

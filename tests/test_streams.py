@@ -16,7 +16,7 @@ from landfall.functions.orders import ORDER_SCHEMA
 from landfall.operators.counting import fold_log, running_count
 from landfall.operators.windows import window_count
 from landfall.streaming import jobs
-from landfall.streaming.sinks import batch_log_sink, read_batch_log, read_current, upsert_sink
+from landfall.streaming.sinks import batch_log_sink, read_batch_log
 from landfall.streaming.sources import json_stream_source, order_record_stream, stream_sql
 
 ONCE = {"availableNow": True}
@@ -225,17 +225,9 @@ def test_running_count_keeps_null_group_and_repeats(spark):
     assert got == {"a": 2, None: 1}
 
 
-def test_upsert_sink_merges_batches_and_replays_idempotently(spark, run):
-    def merge(current, batch):
-        rows = batch if current is None else current.unionByName(batch)
-        return rows.groupBy("order_status").agg(F.max_by("total", "seen").alias("total"),
-                                                F.max("seen").alias("seen"))
-
+def test_current_table_of_an_update_log_survives_a_replayed_batch(spark, run):
     def start():
-        recs = order_record_stream(spark, f"{run}/in").withColumn("seen", F.current_timestamp())
-        counts = recs.groupBy("order_status").agg(F.count(F.lit(1)).alias("total"),
-                                                  F.max("seen").alias("seen"))
-        return upsert_sink(counts, f"{run}/current", f"{run}/ckpt", "update", merge, ONCE)
+        return jobs.start_status_totals(spark, f"{run}/in", f"{run}/log", f"{run}/ckpt", "update", ONCE)
 
     for i, rows in enumerate([A, B, C]):
         land(run, f"file{i + 1}.json", order_file(rows))
@@ -246,8 +238,8 @@ def test_upsert_sink_merges_batches_and_replays_idempotently(spark, run):
         if os.path.exists(p):
             os.remove(p)
     start().awaitTermination()
-    current = {r.order_status: r.total for r in read_current(spark, f"{run}/current").collect()}
-    assert current == ABC_COMPLETE[2]
+    current = fold_log(read_batch_log(spark, f"{run}/log"), ["order_status"], ["total"])
+    assert {r.order_status: r.total for r in current.collect()} == ABC_COMPLETE[2]
 
 
 def test_sql_over_a_streaming_view_is_a_stream(spark, run):

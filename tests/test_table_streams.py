@@ -1,5 +1,6 @@
 """Streams over landing tables give the same rows however the tables are stored and read."""
 
+import datetime as dt
 import os
 import shutil
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.orders import decode_order_lines
 from landfall.jobs import order_totals, stream_runs
+from landfall.streaming.sinks import batch_log_sink, read_batch_log
 from landfall.streaming.sources import line_stream_source
 from tests.compare import rows
 
@@ -57,10 +59,38 @@ def test_an_old_file_that_lands_late_is_read(spark, tmp_path):
     assert {r.value for r in spark.read.parquet(str(tmp_path / "out")).collect()} == {"new", "old"}
 
 
-def test_equal_batches_keep_the_larger_running_total(spark):
-    merge = stream_runs._latest_by(["k"], "b", ["total"])
-    a, b = (spark.createDataFrame([("x", 3, n)], "k string, b long, total long") for n in (7, 5))
-    assert merge(a, b).first().total == merge(b, a).first().total == 7
+@pytest.mark.parametrize("job", ["order_current_status_merge", "order_dedup_by_id", "status_totals_upsert_fold",
+                                 "daily_status_append_windows", "approx_distinct_orders_per_status"])
+def test_results_do_not_depend_on_the_number_of_micro_batches(spark, zones, monkeypatch, job):
+    whole = getattr(stream_runs, job)(spark, zones[1]).toPandas()
+    of = stream_runs.order_record_stream_of
+    monkeypatch.setattr(stream_runs, "order_record_stream_of", lambda s, r: of(s, r, max_files_per_trigger=1))
+    assert rows(getattr(stream_runs, job)(spark, zones[1]).toPandas()) == rows(whole)
+
+
+def test_a_small_micro_batch_logs_only_the_keys_it_touches(spark, tmp_path):
+    for i, keys in enumerate((["a", "b", "c"], ["b"])):
+        spark.createDataFrame([(k,) for k in keys], "k string").coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        counts = spark.readStream.schema("k string").parquet(str(tmp_path / "in")).groupBy("k").count()
+        batch_log_sink(counts, str(tmp_path / "log"), str(tmp_path / "c"), "update", {"availableNow": True}).awaitTermination()
+    assert read_batch_log(spark, str(tmp_path / "log")).where("batch_id = 1").select("k", "count").collect() == [("b", 2)]
+
+
+def test_late_records_are_left_out_of_day_windows(spark, tmp_path):
+    # A made-up landing zone: one order a file, one file an hour; the last order is ten days late.
+    utc, root = dt.timezone.utc, str(tmp_path)
+    days = ["2024-03-01", "2024-03-12", "2024-03-12", "2024-03-02"]
+    at = [dt.datetime(2024, 3, 12, h, tzinfo=utc) for h in range(len(days))]
+    spark.createDataFrame([(i, "/landing/orders/incoming", f"o{i}", t, 9) for i, t in enumerate(at)],
+                          "file_id long, folder string, file_name string, landed_at timestamp, size_bytes long"
+                          ).write.parquet(f"{root}/landed_files.parquet")
+    spark.createDataFrame([], "outage_id long, stopped_at timestamp, resumed_at timestamp, kind string").write.parquet(f"{root}/job_outages.parquet")
+    spark.createDataFrame([(i, 1, '{"order_id": %d, "order_date": "%s", "order_status": "NEW"}' % (i, d)) for i, d in enumerate(days)],
+                          "file_id long, line_no int, value string").write.parquet(f"{root}/order_lines.parquet")
+    closed = stream_runs.daily_status_append_windows(spark, root).collect()
+    assert [(r.window_start.day, r.total) for r in closed] == [(1, 1)]
+    updates = stream_runs.daily_status_update_windows(spark, root).orderBy("batch_id").collect()
+    assert [(r.batch_id, r.window_start.day, r.total) for r in updates] == [(0, 1, 1), (1, 12, 1), (2, 12, 2)]
 
 
 def test_a_filter_on_decoded_fields_parses_once(spark):
