@@ -199,7 +199,7 @@ def approx_top_words(spark: SparkSession, root: str, share: float = 0.001, track
     """
     summary = explode_tokens(_lines(spark, root)).agg(
         F.count(F.lit(1)).alias("total"),
-        F.approx_top_k("word", F.lit(math.ceil(2 / share)), F.lit(tracked)).alias("top"))
+        F.expr(f"approx_top_k(word, {math.ceil(2 / share)}, {tracked})").alias("top"))
     return (summary.select("total", F.inline("top")).where(F.col("count") >= F.col("total") * share)
             .select(F.col("item").alias("word"), F.col("count").cast("double").alias("est_count")))
 
