@@ -10,7 +10,6 @@ import uuid
 
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
-from pyspark.sql import functions as F
 
 from landfall.functions.orders import ORDER_SCHEMA
 from landfall.operators.counting import fold_log, running_count
