@@ -2,7 +2,8 @@
 
 Only whole documents have labels. Each sentence has a score of its own, a logistic one over its
 words and their beginnings; a document is toxic if any sentence is (noisy-or). Fitting the document
-scores to the labels teaches the sentence scores, which then tell where a text offends.
+scores to the labels teaches the sentence scores, which then tell where a text offends. Sentences
+without a telling word have no part in this, so that a long harmless text doesn't add up to a toxic one.
 """
 
 from __future__ import annotations
@@ -36,7 +37,8 @@ def features(word: str) -> list[str]:
 
 
 class ToxicityModel:
-    """Weights of words and beginnings of words; a sentence's logit is their sum and a bias."""
+    """Weights of words and beginnings of words; a sentence's logit is their sum and a bias. A
+    sentence in which no word has a weight is harmless for certain."""
 
     def __init__(self, weights: dict[str, float], bias: float):
         self.weights, self.bias, self._words = weights, bias, {}
@@ -61,8 +63,10 @@ class ToxicityModel:
         stop = np.isnan(values)
         values[stop] = 0
         part = np.cumsum(stop)
-        logits = np.bincount(part, values) + self.bias if len(values) else np.zeros(0)
-        return 1 / (1 + np.exp(-logits[np.bincount(part, ~stop) > 0])) if len(values) else logits
+        if not len(values):
+            return np.zeros(0)
+        chance = 1 / (1 + np.exp(-np.bincount(part, values) - self.bias))
+        return np.where(np.bincount(part, values != 0) > 0, chance, 0.0)[np.bincount(part, ~stop) > 0]
 
     def score(self, text: str) -> float:
         return float(1 - np.prod(1 - self.sentences(text)))
@@ -98,7 +102,6 @@ def fit(texts: list[str], labels: list[int], steps: int = STEPS, penalty: float
         return ToxicityModel({}, -20.0)
     names = {f: i for i, f in enumerate(sorted(_telling(texts, labels)))}
     feature, sentence, owner, known = array("i"), array("i"), array("i"), {}
-    plain = np.zeros(len(texts))  # sentences without such features, which are all alike
     for d, text in enumerate(texts):
         for part in re.split(r"[.!?\n]", text.lower()):
             if own := _PIECES.findall(part):
@@ -110,8 +113,6 @@ def fit(texts: list[str], labels: list[int], steps: int = STEPS, penalty: float
                     feature.extend(found)
                     sentence.extend([len(owner)] * len(found))
                     owner.append(d)
-                else:
-                    plain[d] += 1
     feature, sentence, owner = (np.array(x, np.int64) for x in (feature, sentence, owner))
     labels = np.array(labels, float)
 
@@ -120,13 +121,12 @@ def fit(texts: list[str], labels: list[int], steps: int = STEPS, penalty: float
     for step in range(1, steps + 1):
         logit = np.bincount(sentence, theta[feature], len(owner)) + bias
         p = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
-        p_plain = 1 / (1 + np.exp(-bias))
-        clean = np.bincount(owner, np.log1p(-np.minimum(p, 1 - 1e-12)), len(labels)) + plain * np.log1p(-p_plain)
+        clean = np.bincount(owner, np.log1p(-np.minimum(p, 1 - 1e-12)), len(labels))
         chance = np.clip(1 - np.exp(clean), 1e-9, 1)
         # d loss / d logit of a sentence: p for a clean text, -p (1 - P) / P for a toxic one.
         pull = np.where(labels == 1, -(1 - chance) / chance, 1.0) / len(labels)
         slope = p * pull[owner]
-        gradient = np.append(np.bincount(feature, slope[sentence], len(names)) + penalty * theta, slope.sum() + p_plain * (plain @ pull))
+        gradient = np.append(np.bincount(feature, slope[sentence], len(names)) + penalty * theta, slope.sum())
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         move = 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         theta, bias = theta - move[:-1], bias - move[-1]
