@@ -7,7 +7,7 @@ what the one before kept, written as Parquet in between.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm import decontamination, mixing, secrets, simhash, toxicity
@@ -20,18 +20,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model).where("toxicity < 0.5").select(docs.columns)
 
 
+def _row_key() -> Column:
+    """Tells texts apart whose doc_id is null or shared; null ids come last."""
+    return F.struct(F.col("doc_id").isNull().alias("nameless"), F.col("doc_id").alias("id"), F.unhex(F.md5("text")).alias("digest"))
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near copies the document with the smallest id; of rows that share an id, one."""
-    groups = simhash.near_duplicates(docs, shingle=3, max_bits=2)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id"])
+    """Of each group of near copies one row, that with the smallest id."""
+    docs = docs.withColumn("_row", _row_key())
+    groups = simhash.near_duplicates(docs, key="_row", shingle=3, max_bits=2)
+    first = groups.where(F.col("_row") == F.col("component_id")).select(F.col("_row").alias("_kept")).distinct()
+    return docs.join(first, F.col("_row") == F.col("_kept"), "left_semi").dropDuplicates(["_row"]).drop("_row")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in which no benchmark item is found."""
-    found = decontamination.find_benchmark_items(docs, table(spark, folder, "benchmark"))
-    found = found.select(F.col("doc_id").alias("_leaks")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_leaks")), "left_anti")
+    docs = docs.withColumn("_row", _row_key())
+    found = decontamination.find_benchmark_items(docs, table(spark, folder, "benchmark"), key="_row")
+    found = found.select(F.col("_row").alias("_leaks")).distinct()
+    return docs.join(found, F.col("_row") == F.col("_leaks"), "left_anti").drop("_row")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
