@@ -4,7 +4,8 @@ Each source's documents are shuffled and laid end to end, and the line of words
 of equal size. The mix is a row of slots of one block each. Slot n belongs to the source into whose
 stretch of the cumulative weights the golden-ratio point frac(n * phi) falls, so that every run of
 slots holds the sources in nearly their shares. A source's r-th slot takes its r-th block, starting
-over when all are used.
+over when all are used. Rare sources get more slots than their share and smaller blocks: a source's
+blocks have the size with which its slots add up to its target.
 """
 
 from __future__ import annotations
@@ -18,9 +19,11 @@ from pyspark.sql.window import Window
 
 from landfall.llm.frames import WORD
 
-#: Slots of a mix: at least SLOTS, and SLOTS_PER_SOURCE for each source.
+#: Slots dealt out by target: at least SLOTS, and SLOTS_PER_SOURCE for each source.
 SLOTS = 1 << 17
 SLOTS_PER_SOURCE = 4096
+#: Slots of a source with a target, at least.
+LEAST_SLOTS = 1024
 MOST_REPEATS = 2.0
 SHARDS = 1024
 
@@ -62,22 +65,24 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), sh
     sizes, names = [r["n"] for r in sources], [r[0] for r in sources]
     share_of = [weights[i % len(weights)] for i in range(len(sources))]
     target = targets(sizes, share_of, share)
-    slots = max(SLOTS, SLOTS_PER_SOURCE * len(sources))
-    block = max(sum(target) / slots, 1e-9)
+    by_target = max(SLOTS, SLOTS_PER_SOURCE * len(sources)) / max(sum(target), 1e-9)
+    wanted = [max(LEAST_SLOTS, t * by_target) if t > 0 else 0 for t in target]
+    slots = math.ceil(sum(wanted))
 
     spark = documents.sparkSession
     kind = documents.schema[source].dataType.simpleString()
-    known = spark.createDataFrame(
-        [(n, i, s, t) for i, (n, s, t) in enumerate(zip(names, sizes, target))],
-        f"_name {kind}, _source int, mix_source_size long, mix_target double")
-    edges = np.cumsum(target) / max(sum(target), 1e-9)
+    edges = np.cumsum(wanted) / max(sum(wanted), 1e-9)
     point = F.col("slot") * F.lit(_GOLDEN) % 1.0
     bounds = F.array(*[F.lit(float(e)) for e in edges[:-1]], F.lit(2.0))
-    schedule = (spark.range(slots if sum(target) else 0).withColumnRenamed("id", "slot")
+    schedule = (spark.range(slots).withColumnRenamed("id", "slot")
                 .select("slot", F.array_size(F.filter(bounds, lambda e: e <= point)).alias("_source"))
                 if len(edges) <= 64 else _wide_schedule(spark, slots, edges))
+    dealt = dict(schedule.groupBy("_source").count().collect())
+    known = spark.createDataFrame(
+        [(n, i, s, t, dealt.get(i, 0), t / dealt[i] if t > 0 else 1.0) for i, (n, s, t) in enumerate(zip(names, sizes, target))],
+        f"_name {kind}, _source int, mix_source_size long, mix_target double, _slots long, _size double")
     ranked = schedule.withColumn("_rank", F.row_number().over(Window.partitionBy("_source").orderBy("slot")) - 1)
-    blocks = F.ceil(F.col("mix_source_size") / F.lit(block)).cast("long")
+    blocks = F.ceil(F.col("mix_source_size") / F.col("_size")).cast("long")
     ranked = (ranked.join(F.broadcast(known), "_source")
               .where(F.col("_rank") < MOST_REPEATS * blocks)
               .groupBy("_source", (F.col("_rank") % blocks).alias("_block"))
@@ -95,9 +100,12 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), sh
             .withColumn("_end", F.col("_end") + F.col("_offset"))
             .withColumn("_start", F.col("_end") - F.col("mix_size")))
 
-    cut = lambda k: F.ceil(k * F.lit(block)).cast("long")
-    first, last = (F.floor(F.col("_start") / block) - 1, F.floor((F.col("_end") - 1) / block) + 1)
-    pieces = (laid.where("mix_size > 0").select("_source", "_start", "_end", F.explode(F.sequence(F.greatest(first, F.lit(0)), last)).alias("_block"))
+    cut = lambda k: F.ceil(k * F.col("_size")).cast("long")
+    first = F.greatest(F.floor(F.col("_start") / F.col("_size")) - 1, F.lit(0))
+    # Blocks beyond the number of a source's slots are never taken.
+    last = F.least(F.floor((F.col("_end") - 1) / F.col("_size")) + 1, F.col("_slots") - 1)
+    pieces = (laid.where((F.col("mix_size") > 0) & (first <= last))
+              .select("_source", "_start", "_end", "_size", F.explode(F.sequence(first, last)).alias("_block"))
               .withColumn("_words", F.least("_end", cut(F.col("_block") + 1)) - F.greatest("_start", cut(F.col("_block"))))
               .where("_words > 0"))
     taken = (pieces.join(ranked, ["_source", "_block"])
