@@ -38,10 +38,11 @@ _WORD_BYTE = np.zeros(256, bool)
 _WORD_BYTE[[*b"0123456789abcdefghijklmnopqrstuvwxyz", *range(128, 256)]] = True
 
 
-def repeats(agree: float = 0.7, places: int = PLACES, recall: float = RECALL) -> int:
-    """Walks needed until windows whose strings agree in this share of places meet with the
-    wanted probability."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - agree**places))
+def repeats(most_edits: float = MOST_EDITS, places: int = PLACES, recall: float = RECALL) -> int:
+    """Walks needed until an item and a window with this share of edited words meet with the wanted
+    probability. The share of places in which their strings agree is a fit to measured recall."""
+    agree = (1 - most_edits) ** 3.25
+    return math.ceil(math.log(1 - recall) / math.log(max(1 - agree**places, 1e-9)))
 
 
 def words_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -88,7 +89,7 @@ class ItemIndex:
         classes: dict[int, list[int]] = {}
         for i, words in enumerate(self.words):
             classes.setdefault(int(math.log(len(words), 1.6)), []).append(i)
-        for _ in range(repeats()):
+        for _ in range(repeats(most_edits)):
             moves = rng.random((2 * max(map(len, self.words), default=1), len(self.known) + 1)) < 0.5
             moves = moves.astype(np.int32)
             for members in classes.values():
