@@ -2,8 +2,8 @@
 
 Named assignments, access key ids and long hexadecimal numbers are found by pattern. Runs of base64
 or hexadecimal digits are decoded and reported as keys only when the bytes are a key encoding whose
-nested lengths add up (ASN.1, OpenSSH), and dotted triples only when their header names a signing
-algorithm.
+nested lengths add up (ASN.1, OpenSSH) or a PEM text that holds a private key, and dotted triples only
+when their header names a signing algorithm.
 """
 
 from __future__ import annotations
@@ -26,10 +26,15 @@ KINDS = ("assign", "access", "hex", "pem", "token", "key")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+#: Label, header lines and body of a private key. Inside strings of JSON or source code, line ends and
+#: slashes are escaped.
+_PEM = re.compile(r"""-----BEGIN\x20([A-Z0-9\x20]*PRIVATE\x20KEY)-----
+    ((?:(?:\s|\\+[nrt])*+[A-Za-z][A-Za-z0-9-]*+:[^\n\\]*+)*+)
+    ((?:[A-Za-z0-9+/=\s]|\\+[nrt/])++)-----END\x20\1-----""", re.X)
+_ESCAPED = re.compile(r"\\+(?:[nrt]|(?=/))")
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
-#: Encoded keys start with an ASN.1 sequence (0x30) or with the name openssh-key-v1.
-_ENCODED = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-P]|b3BlbnNzaC1rZXktdjE)[A-Za-z0-9+/]{30,}={0,2}|(?<![0-9A-Fa-f])30[0-9A-Fa-f]{60,}")
+#: Encoded keys start with an ASN.1 sequence (0x30), the name openssh-key-v1 or -----BEGIN.
+_ENCODED = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-P]|b3BlbnNzaC1rZXktdjE|LS0tLS1CRUdJTi)[A-Za-z0-9+/]{30,}={0,2}|(?<![0-9A-Fa-f])30[0-9A-Fa-f]{60,}")
 _OPENSSH = b"openssh-key-v1\0"
 
 
@@ -83,6 +88,17 @@ def _decoded(text: str) -> bytes:
         return b""
 
 
+def _is_pem_key(found: re.Match) -> bool:
+    """Whether the body is a key; one encrypted as its header lines say can't be looked into."""
+    data = _decoded(_ESCAPED.sub("", found[3]))
+    return is_key(data) or "ENCRYPTED" in found[2] and len(data) > 0
+
+
+def _holds_key(data: bytes) -> bool:
+    """Whether data is a key or a PEM text with a private key in it."""
+    return is_key(data) or data.startswith(b"-----BEGIN") and any(map(_is_pem_key, _PEM.finditer(data.decode("latin-1"))))
+
+
 def _is_signed(header: str) -> bool:
     try:
         found = json.loads(_decoded(header))
@@ -97,10 +113,10 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     found += [("access", *m.span()) for m in _ACCESS.finditer(text)] if "AKIA" in text else []
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     if "-----BEGIN" in text:
-        found += [("pem", *m.span()) for m in _PEM.finditer(text) if is_key(_decoded(m[2])) or "\nProc-Type" in m[2]]
+        found += [("pem", *m.span()) for m in _PEM.finditer(text) if _is_pem_key(m)]
     if "eyJ" in text:
         found += [("token", *m.span()) for m in _SIGNED.finditer(text) if _is_signed(m[1])]
-    found += [("key", *m.span()) for m in _ENCODED.finditer(text) if is_key(_decoded(m[0]))]
+    found += [("key", *m.span()) for m in _ENCODED.finditer(text) if _holds_key(_decoded(m[0]))]
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0])))
 
 
