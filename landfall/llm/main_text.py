@@ -4,7 +4,8 @@ A page is read into a tree of its elements. Every element has a density: charact
 lowered for text in links, by the formula of Sun, Song and Liao (2011). The sum of its children's
 densities tells an article, which has many dense parts, from a single dense one. The element with
 the largest sum is the seed; it grows to its parent as long as that holds more dense parts, where
-dense is measured by the least density on the path from the seed up to the body.
+dense is measured by the least density on the path from the seed up to the body. Forms and elements
+whose names tell of something else than an article are left out before, unless they wrap the article.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ _BLOCK = frozenset("""address article aside blockquote body center dd details di
 _CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
            "th": ("td", "th"), "option": ("option",)}
 _SCOPE = frozenset("article aside body div dl footer form header main nav ol section table ul".split())
-_DROPPED = frozenset("""head script style title noscript template iframe svg nav aside footer form button select
+_DROPPED = frozenset("""head script style title noscript template iframe svg nav aside footer button select
     textarea input menu dialog object canvas audio video""".split())
 _DROPPED_ROLE = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu".split())
 #: Words in a class or an id that name what isn't the article.
@@ -41,27 +42,49 @@ _ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "parts", "dropped", "chars", "tags", "link_chars", "link_tags", "density", "sum")
+    __slots__ = ("tag", "parent", "parts", "dropped", "doubtful", "chars", "tags", "link_chars", "link_tags", "density", "sum")
 
-    def __init__(self, tag: str, parent: _Element | None, dropped: bool = False):
-        self.tag, self.parent, self.dropped, self.parts = tag, parent, dropped, []
+    def __init__(self, tag: str, parent: _Element | None, dropped: bool = False, doubtful: bool = False):
+        self.tag, self.parent, self.dropped, self.doubtful, self.parts = tag, parent, dropped, doubtful, []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.sum = 0.0
 
 
-def _is_dropped(tag: str, attributes: str, stack: list[_Element]) -> bool:
+def _judged(tag: str, attributes: str, stack: list[_Element]) -> tuple[bool, bool]:
+    """Whether an element is dropped for certain, and whether it is unless it wraps the article."""
     if tag in _DROPPED:
-        return True
-    if tag in ("html", "body", "article", "main"):
-        return False
+        return True, False
+    if tag in ("html", "body", "main"):
+        return False, False
     if tag == "header" and not any(e.tag in ("article", "main") for e in stack):
-        return True
+        return True, False
     if not attributes.strip():
-        return False
+        return False, tag == "form"
     found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
+    named = bool(_DROPPED_NAME.search(found.get("class", "")) or _DROPPED_NAME.search(found.get("id", "")))
+    if tag == "article":
+        return False, named
     return ("hidden" in found or found.get("aria-hidden") == "true" or found.get("role", "").lower() in _DROPPED_ROLE
-            or "display:none" in found.get("style", "").replace(" ", "").lower()
-            or bool(_DROPPED_NAME.search(found.get("class", "")) or _DROPPED_NAME.search(found.get("id", ""))))
+            or "display:none" in found.get("style", "").replace(" ", "").lower()), named or tag == "form"
+
+
+def _drop_doubtful(elements: list[_Element]) -> None:
+    """Drops doubtful elements that hold no article, main or h1 element; on pages without article and
+    main elements, those with most of the text stay too. Articles with a doubtful name, such as
+    comments, are kept but don't vouch for what is around them."""
+    if not any(e.doubtful for e in elements):
+        return
+    held, wraps = {}, set()
+    for e in reversed(elements):
+        if not e.dropped:
+            held[e] = held.get(e, 0) + sum(len(p.strip()) for p in e.parts if isinstance(p, str))
+            held[e.parent] = held.get(e.parent, 0) + held[e]
+            if e in wraps or e.tag in ("main", "h1") or e.tag == "article" and not e.doubtful:
+                wraps |= {e, e.parent}
+    marked = any(e.tag in ("article", "main") and not e.dropped and not e.doubtful for e in elements)
+    for e in elements:
+        e.dropped = (e.dropped or e.parent is not None and e.parent.dropped
+                     or e.doubtful and e.tag != "article" and e not in wraps and (marked or 2 * held[e] <= held[elements[0]]))
 
 
 def parse(page: str) -> list[_Element]:
@@ -90,7 +113,8 @@ def parse(page: str) -> list[_Element]:
                 break
             if stack[i].tag in _SCOPE:
                 break
-        element = _Element(tag, stack[-1], stack[-1].dropped or _is_dropped(tag, m[3], stack))
+        dropped, doubtful = _judged(tag, m[3], stack)
+        element = _Element(tag, stack[-1], stack[-1].dropped or dropped, doubtful)
         elements.append(element)
         stack[-1].parts.append(element)
         if tag in _RAW:
@@ -100,6 +124,7 @@ def parse(page: str) -> list[_Element]:
             stack.append(element)
     if not stack[-1].dropped:
         stack[-1].parts.append(page[at:])
+    _drop_doubtful(elements)
     return elements
 
 
