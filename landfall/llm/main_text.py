@@ -158,11 +158,10 @@ def _main(elements: list[_Element]) -> _Element:
         path.append(e)
         e = e.parent
     least = min(e.density for e in path)
-    for e in path:
-        if e.tag in ("article", "main"):
-            return e
-    while seed.parent and seed.tag != "body" and any(
-            isinstance(p, _Element) and p is not seed and p.density >= least > 0 for p in seed.parent.parts):
+    # An article is taken whole, with its short headings, and grows like any seed, within main at most.
+    seed = next((e for e in path if e.tag in ("article", "main")), seed)
+    while seed.parent and seed.tag not in ("body", "main") and (seed.parent.chars == seed.chars or any(
+            isinstance(p, _Element) and p is not seed and p.density >= least > 0 for p in seed.parent.parts)):
         seed = seed.parent
     return seed
 
