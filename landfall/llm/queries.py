@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import decontamination, language_model, main_text, mixing, nearest, secrets, simhash, toxicity, warc
+from landfall.llm import (centroids, decontamination, divergence, language_model, main_text, mixing, nearest, quality, secrets, simhash,
+                          toxicity, warc)
 from landfall.llm.frames import table
 from landfall.session import new_run_folder
 
@@ -85,3 +86,22 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def top_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 vectors with the largest inner products for every 20th vector, exactly."""
     return nearest.largest_products(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20, scale=64)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector of 64 components with its cluster among 40 after five rounds."""
+    return centroids.cluster_vectors(table(spark, folder, "embeddings"), k=40, rounds=5, scale=256, dims=64)
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's word use lies from the other sources of its language, and which words set it apart."""
+    return divergence.audit_sources(table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document by a model of the labelled ones outside the held-out fold."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(_fold(5) == 0, F.lit(False))
+    model = quality.train(documents.where(~held_out), table(spark, folder, "labels").where(~held_out))
+    return quality.score_quality(documents, model).select(
+        "doc_id", held_out.alias("held_out"), F.col("quality").alias("score"), (F.col("quality") >= 0.3).cast("int").alias("predicted"))
