@@ -13,7 +13,9 @@ Parsed-field rules:
 * ``order_date``: the date when the text is ``yyyy-MM-dd`` (optionally a space and
   ``HH:mm:ss`` with a fraction) and names a real calendar day, else null;
 * ``order_status``: the JSON string exactly as written, else null;
-* a line that is not one complete JSON object gives null in all four.
+* a line that is not one complete JSON object gives null in all four;
+* of a repeated key the last value counts. Spark only accepts such objects with the session setting
+  ``spark.sql.variant.allowDuplicateKeys``, which decoding therefore turns on.
 
 Each field also gets a state: ``valid``, ``missing`` (absent or JSON null) or ``invalid``
 (present with a value the rule turns into null).
@@ -84,6 +86,7 @@ def decode_order_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     Each JSON text is parsed once per row: the parsed value comes out of a generator, below
     which filters on decoded fields are not moved together with a copy of the parsing.
     """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     base = lines.columns
     parsed = lines.select(*base, F.inline(F.array(F.struct(parse_line(F.col(value)).alias("_line")))))
     parsed = parsed.select(*base, F.inline(F.array(F.struct(_only_object(F.col("_line")).alias("_v")))))

@@ -17,7 +17,6 @@ from landfall.functions.timeparts import utc_date
 from landfall.jobs.landing_sql import LANDING_SQL
 from landfall.functions.tokens import empty_token_count, line_class, split_tokens, token_count
 from landfall.functions.wordforms import word_form
-from landfall.operators.counting import fold_log, update_log
 from landfall.operators.sketches import count_min_sketch, estimate_counts, hll_distinct, sketch_shape
 from landfall.operators.words import explode_tokens, word_count
 from landfall.plans.records import arrival_key, note_files, note_lines
@@ -60,17 +59,6 @@ def word_counts_per_batch(spark: SparkSession, root: str) -> DataFrame:
     return toks.groupBy("batch_id", "word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def word_count_update_log(spark: SparkSession, root: str) -> DataFrame:
-    """After each batch, the words that occurred in it with their cumulative counts."""
-    per = word_counts_per_batch(spark, root).withColumnRenamed("count", "n")
-    return update_log(per, ["word"], name="count")
-
-
-def word_totals_merge(spark: SparkSession, root: str) -> DataFrame:
-    """The update-mode word log merged into a current table by word."""
-    return fold_log(word_count_update_log(spark, root), ["word"], ["count"])
-
-
 def word_count_per_day(spark: SparkSession, root: str) -> DataFrame:
     """Word counts per UTC day of the note files' processing time."""
     lines = _lines(spark, root).withColumn("day", utc_date(F.col("processing_at")))

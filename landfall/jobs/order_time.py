@@ -52,34 +52,6 @@ def _flag_late(rows: DataFrame, marks: DataFrame) -> DataFrame:
                                               F.lit(False))))
 
 
-def _kept_groups(counts: DataFrame, marks: DataFrame) -> DataFrame:
-    """Counts per (batch, day, status) without the late ones. Records of one group share batch and
-    window, so the late-data rule applies to the group."""
-    return _flag_late(counts, marks).where(~F.col("dropped"))
-
-
-def _window() -> list:
-    return [F.col("event_time").alias("window_start"), F.timestamp_micros("window_end_us").alias("window_end"),
-            F.col("order_status")]
-
-
-def closed_windows(land, counts: DataFrame) -> DataFrame:
-    """Day windows that end at or before the final watermark, from counts per (batch_id,
-    event_time, order_status)."""
-    marks = _marks(land, counts)
-    final = marks.select(F.max("max_seen") - F.lit(WATERMARK_DELAY_MICROS)).scalar()
-    closed = _kept_groups(counts, marks).where(F.col("window_end_us") <= final)
-    return closed.groupBy(*_window()).agg(F.sum("n").cast("long").alias("total"))
-
-
-def window_updates(land, counts: DataFrame) -> DataFrame:
-    """Per batch the day windows it changed, with running totals, from the same counts."""
-    so_far = (Window.partitionBy("event_time", "order_status").orderBy("batch_id")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return _kept_groups(counts, _marks(land, counts)).select(
-        "batch_id", *_window(), F.sum("n").over(so_far).cast("long").alias("total"))
-
-
 def late_dropped_records(spark: SparkSession, root: str) -> DataFrame:
     """Records the two-day watermark drops as too late, written to a late-data folder
     (partitioned by batch) and read back: the side output of the daily windows."""

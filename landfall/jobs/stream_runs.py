@@ -17,16 +17,14 @@ from pyspark.sql import functions as F
 
 from landfall.functions.orders import ORDER_FIELDS, ORDER_SCHEMA, defect_of
 from landfall.jobs.landing_sql import LANDING_SQL
-from landfall.functions.timeparts import utc_midnight
-from landfall.jobs import order_time
-from landfall.operators.counting import complete_log, fold_log, per_batch_counts, update_log
-from landfall.operators.words import explode_tokens, word_count
+from landfall.operators.words import word_count
 from landfall.plans.records import arrival_key, decode_records, note_files, order_files
 from landfall.session import new_run_folder
 from landfall.sources.landing import landing
 from landfall.functions.tokens import strip_cr
 from landfall.jobs.order_records import ORDER_VIEW_PROJECTION_SQL
-from landfall.jobs.order_totals import BACKLOG_FIRST_START, STATUS_TOTALS_SQL
+from landfall.jobs.order_totals import STATUS_TOTALS_SQL
+from landfall.streaming.current_table import CurrentTable
 from landfall.streaming.jobs import completed_orders, status_totals
 from landfall.streaming.sinks import batch_log_sink, csv_stream_sink, parquet_stream_sink, read_batch_log
 from landfall.streaming.sources import stream_sql, table_stream
@@ -56,15 +54,6 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def _run_restarted(start) -> None:
-    """Run a query, stop it after its first micro-batch and resume it from its checkpoint."""
-    query = start()
-    while query.isActive and query.lastProgress is None:
-        query.awaitTermination(1)
-    query.stop()
-    _run(start())
-
-
 def completed_orders_csv_feed(spark: SparkSession, root: str) -> DataFrame:
     """Append records with status exactly COMPLETE to a CSV folder; read back what it holds."""
     run = new_run_folder(spark, "completed-orders-csv")
@@ -73,15 +62,6 @@ def completed_orders_csv_feed(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(ORDER_SCHEMA).csv(f"{run}/out")
 
 
-def completed_orders_feed_restart(spark: SparkSession, root: str) -> DataFrame:
-    """The CSV feed stopped on its way and resumed from its checkpoint, one input file per
-    micro-batch. A micro-batch that the stop cut short runs again and shows once."""
-    run = new_run_folder(spark, "completed-orders-restart")
-    feed = completed_orders(order_record_stream_of(spark, root, max_files_per_trigger=1))
-    _run_restarted(lambda: csv_stream_sink(feed, f"{run}/out", f"{run}/checkpoint", ONCE))
-    return spark.read.schema(ORDER_SCHEMA).csv(f"{run}/out")
-
-
 def _appended(spark: SparkSession, stream: DataFrame, label: str) -> DataFrame:
     """The rows that a stream appends to a Parquet folder."""
     run = new_run_folder(spark, label)
@@ -166,68 +146,15 @@ def word_count_complete(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _current(spark: SparkSession, stream: DataFrame, keys: list[str], values: list[Column], label: str) -> DataFrame:
-    """Aggregates of a stream per key, as they stand after its last micro-batch.
-
-    They are kept in checkpointed state. Each micro-batch logs the keys it touched and no others,
-    and a key's latest logged row is its current one, so no table is ever written anew.
-    """
-    run = new_run_folder(spark, label)
-    table = stream.groupBy(*keys).agg(*values)
-    _run(batch_log_sink(table, f"{run}/log", f"{run}/checkpoint", "update", ONCE))
-    names = [c for c in table.columns if c not in keys]
-    return fold_log(read_batch_log(spark, f"{run}/log"), keys, names, last_name="_logged").drop("_logged")
-
-
-def _batch_counts(spark: SparkSession, stream: DataFrame, keys: list[str], label: str, restart: bool = False) -> DataFrame:
-    """Rows per landing batch and keys, counted in a stream's checkpointed state."""
+    """Aggregates of a stream per key, as they stand after its last micro-batch: kept in checkpointed
+    state, and merged into a stored table by each micro-batch that touches them."""
     run = new_run_folder(spark, label)
-    counts = stream.groupBy(F.col("batch_id").alias("landing_batch"), *keys).agg(F.count(F.lit(1)).alias("n"))
-    start = lambda: batch_log_sink(counts, f"{run}/log", f"{run}/checkpoint", "update", ONCE)
-    _run_restarted(start) if restart else _run(start())
-    latest = fold_log(read_batch_log(spark, f"{run}/log"), ["landing_batch", *keys], ["n"])
-    return latest.select(F.col("landing_batch").alias("batch_id"), *keys, "n")
-
-
-def status_totals_update_log(spark: SparkSession, root: str) -> DataFrame:
-    """After each landing batch, the statuses that received records in it with running totals.
-
-    The landing zone's history reaches the stream in micro-batches of its own, so the state keeps
-    a count per landing batch, and the log is derived from those few counts.
-    """
-    counts = _batch_counts(spark, order_record_stream_of(spark, root), ["order_status"], "status-update")
-    return update_log(counts, ["order_status"])
-
-
-def status_totals_complete_log(spark: SparkSession, root: str) -> DataFrame:
-    """After each landing batch, every status seen so far with its running total."""
-    last = order_files(landing(spark, root)).select(F.max("batch_id")).scalar()
-    return complete_log(status_totals_update_log(spark, root), ["order_status"], last)
-
-
-def status_totals_restart(spark: SparkSession, root: str) -> DataFrame:
-    """The update log of a job that is stopped on its way and resumed from its checkpoint."""
-    records = order_record_stream_of(spark, root, max_files_per_trigger=1)
-    return update_log(_batch_counts(spark, records, ["order_status"], "status-restart", restart=True), ["order_status"])
-
-
-def status_totals_backlog_start(spark: SparkSession, root: str) -> DataFrame:
-    """The update log of a job first started late: every file waiting then is in batch 0."""
-    records = order_record_stream_of(spark, root, first_start=BACKLOG_FIRST_START)
-    return update_log(_batch_counts(spark, records, ["order_status"], "status-backlog"), ["order_status"])
-
-
-def word_count_update_log(spark: SparkSession, root: str) -> DataFrame:
-    """After each landing batch, the words that occurred in it with running counts."""
-    words = explode_tokens(note_line_stream_of(spark, root), keep=("batch_id",))
-    return update_log(_batch_counts(spark, words, ["word"], "words-update"), ["word"], name="count")
-
-
-def word_count_restart(spark: SparkSession, root: str) -> DataFrame:
-    """The running word count stopped on its way and resumed from its checkpoint."""
-    run = new_run_folder(spark, "words-restart")
-    counts = word_count(note_line_stream_of(spark, root, max_files_per_trigger=1))
-    _run_restarted(lambda: batch_log_sink(counts, f"{run}/log", f"{run}/checkpoint", "update", ONCE))
-    return fold_log(read_batch_log(spark, f"{run}/log"), ["word"], ["count"]).select("word", "count")
+    current = stream.groupBy(*keys).agg(*values)
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in current.schema)
+    table = CurrentTable(spark, f"{run}/table", schema, keys)
+    _run(current.writeStream.outputMode("update").option("checkpointLocation", f"{run}/checkpoint")
+         .trigger(**ONCE).foreachBatch(table.merge).start())
+    return table.rows().drop("changed_by")
 
 
 def customer_running_count(spark: SparkSession, root: str) -> DataFrame:
@@ -299,35 +226,6 @@ CUSTOMER_STATUS_TOTALS_SQL = LANDING_SQL + """
 SELECT order_customer_id, order_status, count(*)::BIGINT AS total FROM recs GROUP BY ALL"""
 
 
-def order_current_status_merge(spark: SparkSession, root: str) -> DataFrame:
-    """The current-orders table: per order id the latest record in arrival order and the number of
-    deliveries so far, brought up to date by each micro-batch."""
-    records = order_record_stream_of(spark, root).where(F.col("order_id").isNotNull())
-    latest = F.max_by(F.struct("order_status", "order_date", "order_customer_id",
-                               F.col("batch_id").alias("last_batch_id")), arrival_key())
-    current = _current(spark, records, ["order_id"],
-                       [latest.alias("latest"), F.count(F.lit(1)).alias("deliveries")], "current-orders")
-    return current.select("order_id", "latest.*", "deliveries")
-
-
-def current_status_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Orders per current status: each order counted once, under its latest status."""
-    return order_current_status_merge(spark, root).groupBy("order_status").agg(F.count(F.lit(1)).alias("orders"))
-
-
-def status_totals_upsert_fold(spark: SparkSession, root: str) -> DataFrame:
-    """Running status totals emitted in update mode and folded into a current table."""
-    return _current(spark, order_record_stream_of(spark, root), ["order_status"],
-                    [F.count(F.lit(1)).alias("total"), F.max("batch_id").alias("last_batch_id")], "status-upsert")
-
-
-def word_totals_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Running word counts emitted in update mode and folded into a current table by word."""
-    words = explode_tokens(note_line_stream_of(spark, root), keep=("batch_id",))
-    return _current(spark, words, ["word"],
-                    [F.count(F.lit(1)).alias("count"), F.max("batch_id").alias("last_batch_id")], "word-upsert")
-
-
 def approx_distinct_orders_per_status(spark: SparkSession, root: str, lg_config_k: int = 16) -> DataFrame:
     """Estimated distinct order ids per status from one HLL sketch per status in the stream's state.
 
@@ -339,22 +237,6 @@ def approx_distinct_orders_per_status(spark: SparkSession, root: str, lg_config_
     return sketches.select("order_status", F.hll_sketch_estimate("sketch").cast("double").alias("orders"))
 
 
-def _day_counts(spark: SparkSession, root: str, label: str) -> DataFrame:
-    dated = (order_record_stream_of(spark, root).where(F.col("order_date").isNotNull())
-             .withColumn("event_time", utc_midnight(F.col("order_date"))))
-    return _batch_counts(spark, dated, ["event_time", "order_status"], label)
-
-
-def daily_status_append_windows(spark: SparkSession, root: str) -> DataFrame:
-    """Day windows as append mode emits them: once, when the two-day watermark has passed their end."""
-    return order_time.closed_windows(landing(spark, root), _day_counts(spark, root, "windows-append"))
-
-
-def daily_status_update_windows(spark: SparkSession, root: str) -> DataFrame:
-    """Update-mode log of the day windows: per landing batch the windows it changed, with totals."""
-    return order_time.window_updates(landing(spark, root), _day_counts(spark, root, "windows-update"))
-
-
 def typed_ingest_with_quarantine(spark: SparkSession, root: str) -> str:
     """Split the order stream into a clean typed table and a quarantine of defective raw lines.
 
@@ -392,32 +274,6 @@ def order_typed_ingest_quarantine(spark: SparkSession, root: str) -> DataFrame:
             .select("file_id", "line_no", "batch_id", "value", "defect"))
 
 
-def _first_arrivals(spark: SparkSession, records: DataFrame, label: str) -> DataFrame:
-    """The first record per order id in arrival order; the ids seen are kept in the stream's state."""
-    first = F.min_by(F.struct("batch_id", "order_date", "order_customer_id", "order_status"), arrival_key())
-    return _current(spark, records, ["order_id"], [first.alias("first")], label).select("order_id", "first.*")
-
-
-def order_dedup_by_id(spark: SparkSession, root: str) -> DataFrame:
-    """First arrival of each order id (null ids one group); later deliveries are dropped, across
-    micro-batches and restarts."""
-    return _first_arrivals(spark, order_record_stream_of(spark, root), "dedup-by-id")
-
-
-def dedup_status_totals_complete_log(spark: SparkSession, root: str) -> DataFrame:
-    """After each landing batch, the orders so far per status of their first arrival."""
-    counts = per_batch_counts(order_dedup_by_id(spark, root), ["order_status"])
-    last = order_files(landing(spark, root)).select(F.max("batch_id")).scalar()
-    return complete_log(update_log(counts, ["order_status"]), ["order_status"], last)
-
-
-def completed_orders_unique_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Each order id once, at its first delivery with status exactly COMPLETE."""
-    completed = (order_record_stream_of(spark, root)
-                 .where((F.col("order_status") == "COMPLETE") & F.col("order_id").isNotNull()))
-    return _first_arrivals(spark, completed, "unique-completed")
-
-
 def distinct_note_lines(spark: SparkSession, root: str) -> DataFrame:
     """One row per distinct note line with its first occurrence and number of occurrences."""
     first = F.min_by(F.struct(F.col("file_id").alias("first_file_id"), F.col("line_no").alias("first_line_no")),

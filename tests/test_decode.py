@@ -12,13 +12,13 @@ from landfall.plans.records import decode_records
 CASES = [
     ('{"order_id": 71, "order_date": "2024-03-09 00:00:00.0", "order_customer_id": 40, "order_status": "ON_HOLD"}',
      (71, dt.date(2024, 3, 9), 40, "ON_HOLD"), None),
-    ('{"order_id": 6, "order_date": "2013-07-25 23:59:59.9", "order_status": "COMPLETE"}',
-     (6, dt.date(2013, 7, 25), None, "COMPLETE"), None),
-    ('{"order_id": 7, "order_date": "2013-07-25", "order_customer_id": 1, "order_status": "Complete "}',
-     (7, dt.date(2013, 7, 25), 1, "Complete "), None),
+    ('{"order_id": 6, "order_date": "2031-01-17 23:59:59.9", "order_status": "COMPLETE"}',
+     (6, dt.date(2031, 1, 17), None, "COMPLETE"), None),
+    ('{"order_id": 7, "order_date": "2031-01-17", "order_customer_id": 1, "order_status": "Complete "}',
+     (7, dt.date(2031, 1, 17), 1, "Complete "), None),
     ('{"order_id": "8", "order_date": "2024-02-30 00:00:00.0", "order_customer_id": "C-9", "order_status": "X"}',
      (None, None, None, "X"), "bad_field"),
-    ('{"order_id": 9.0, "order_date": "25/07/2013", "order_customer_id": 2}',
+    ('{"order_id": 9.0, "order_date": "17/01/2031", "order_customer_id": 2}',
      (None, None, 2, None), "bad_field"),
     ('{"order_id": 1e3, "order_date": "", "order_status": 5}', (None, None, None, None), "bad_field"),
     ('{"order_id": 99999999999999999999, "order_status": ""}', (None, None, None, ""), "bad_field"),
@@ -27,14 +27,16 @@ CASES = [
     ('{"order_status":"CLOSED","order_customer_id":161604,"order_date":"2024-03-02 00:00:00.',
      (None, None, None, None), "malformed"),
     ('notice: the feed was restarted', (None, None, None, None), "malformed"),
-    ('{"order_id": 3, "order_date": "2013-07-25T00:00:00"}', (3, None, None, None), "bad_field"),
+    ('{"order_id": 3, "order_date": "2031-01-17T00:00:00"}', (3, None, None, None), "bad_field"),
     ('[1, 2]', (None, None, None, None), "malformed"),
     ('{"order_id": 4} trailing', (None, None, None, None), "malformed"),
-    ('{"order_id":-9223372036854775808,"order_date":"2013-07-25 10:11:12","order_status":"\\u0043LOSED"}',
-     (-9223372036854775808, dt.date(2013, 7, 25), None, "CLOSED"), None),
+    ('{"order_id":-9223372036854775808,"order_date":"2031-01-17 10:11:12","order_status":"\\u0043LOSED"}',
+     (-9223372036854775808, dt.date(2031, 1, 17), None, "CLOSED"), None),
     ('{"order_id": 4, "order_status": "A"} {"order_id": 5}', (None, None, None, None), "malformed"),
     ('{"order_id": 4}, {"order_id": 5}', (None, None, None, None), "malformed"),
     ('{"order_id": 4} junk }', (None, None, None, None), "malformed"),
+    ('{"order_id": 1, "x": 1, "x": 2, "order_status": "A"}', (1, None, None, "A"), None),
+    ('{"order_id": 1, "order_id": "1", "order_status": "A", "order_status": "B"}', (None, None, None, "B"), "bad_field"),
     ('{"order_id": 4}] }', (None, None, None, None), "malformed"),
 ]
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from landfall.jobs import note_words, order_records, order_time, order_totals, stream_runs
+from landfall.jobs import note_words, order_records, order_time, ordered_runs, stream_runs
 from landfall.plans.records import order_records as records_of
 from landfall.sources.landing import landing
 
@@ -27,7 +27,7 @@ def test_streamed_ingest_splits_every_record_once(spark, odd, n_records):
 
 
 def test_complete_log_last_batch_is_plain_count(spark, odd, n_records):
-    log = order_totals.status_totals_complete_log(spark, odd)
+    log = ordered_runs.status_totals_complete_log(spark, odd)
     last = log.agg(F.max("batch_id")).first()[0]
     per_batch = {r.batch_id: r.s for r in log.groupBy("batch_id").agg(F.sum("total").alias("s")).collect()}
     assert per_batch[last] == n_records
@@ -39,7 +39,7 @@ def test_window_laws(spark, odd):
     weekly = order_time.weekly_sliding_status_counts(spark, odd).agg(F.sum("total")).first()[0]
     assert weekly == 7 * dated
     dropped = order_time.late_dropped_records(spark, odd).count()
-    kept = stream_runs.daily_status_update_windows(spark, odd)
+    kept = ordered_runs.daily_status_update_windows(spark, odd)
     last_totals = kept.groupBy("window_start", "order_status").agg(F.max("total").alias("t"))
     assert last_totals.agg(F.sum("t")).first()[0] + dropped == dated
 
@@ -54,7 +54,7 @@ def test_vocabulary_laws(spark, odd):
 
 
 def test_current_status_laws(spark, odd):
-    cur = stream_runs.current_status_totals(spark, odd).agg(F.sum("orders")).first()[0]
+    cur = ordered_runs.current_status_totals(spark, odd).agg(F.sum("orders")).first()[0]
     ids = records_of(landing(spark, odd)).where("order_id is not null").select("order_id").distinct().count()
     assert cur == ids
 

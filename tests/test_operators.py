@@ -1,39 +1,10 @@
-"""Emission-log operators and the per-batch watermark on hand-made counts."""
+"""The per-batch watermark on hand-made times."""
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
-from landfall.operators.counting import complete_log, fold_log, update_log
 from landfall.operators.windows import watermark_by_batch
 
 
-def per_batch(spark):
-    # Key "a" in batches 0 and 2, null key in batch 1 only, "b" in batch 3; batch 4 is empty.
-    return spark.createDataFrame([(0, "a", 2), (1, None, 1), (2, "a", 3), (3, "b", 1)],
-                                 "batch_id long, k string, n long")
-
-
-def test_update_log_is_cumulative_per_key(spark):
-    got = {(r.batch_id, r.k): r.total for r in update_log(per_batch(spark), ["k"]).collect()}
-    assert got == {(0, "a"): 2, (1, None): 1, (2, "a"): 5, (3, "b"): 1}
-
-
-def test_complete_log_repeats_every_key_until_the_last_batch(spark):
-    upd = update_log(per_batch(spark), ["k"])
-    got = {(r.batch_id, r.k): r.total for r in complete_log(upd, ["k"], F.lit(4)).collect()}
-    assert got == {(0, "a"): 2, (1, "a"): 2, (1, None): 1, (2, "a"): 5, (2, None): 1,
-                   (3, "a"): 5, (3, None): 1, (3, "b"): 1,
-                   (4, "a"): 5, (4, None): 1, (4, "b"): 1}
-
-
-def test_fold_takes_the_latest_row_and_ignores_reapplied_batches(spark):
-    upd = update_log(per_batch(spark), ["k"])
-    twice = upd.unionByName(upd.where("batch_id = 2"))
-    got = {r.k: (r.total, r.last_batch_id) for r in fold_log(twice, ["k"], ["total"]).collect()}
-    assert got == {"a": (5, 2), None: (1, 1), "b": (1, 3)}
-
-
 def test_watermark_by_batch_keeps_empty_batches_in_the_count(spark):
     day = 86_400_000_000
     t = [dt.datetime(2024, 3, d, tzinfo=dt.timezone.utc) for d in (1, 5, 2)]

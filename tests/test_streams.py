@@ -12,7 +12,7 @@ import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
 from landfall.functions.orders import ORDER_SCHEMA
-from landfall.operators.counting import fold_log, running_count
+from landfall.operators.counting import running_count
 from landfall.operators.windows import window_count
 from landfall.streaming import jobs
 from landfall.streaming.sinks import batch_log_sink, read_batch_log
@@ -20,18 +20,15 @@ from landfall.streaming.sources import json_stream_source, order_record_stream,
 
 ONCE = {"availableNow": True}
 
-# Three small order files. The order of statuses follows a known example of what running counts
-# emit after each batch; ids, days and customers are made up.
-A = [(1, "CLOSED"), (2, "PENDING_PAYMENT"), (3, "COMPLETE"), (4, "CLOSED")]
-B = [(5, "COMPLETE"), (6, "COMPLETE"), (7, "COMPLETE"), (8, "PROCESSING"),
-     (9, "PENDING_PAYMENT"), (10, "PENDING_PAYMENT")]
-C = [(5, "COMPLETE"), (6, "COMPLETE"), (7, "COMPLETE"), (8, "PROCESSING"),
-     (9, "PROCESSING"), (10, "PENDING_PAYMENT")]
+# Three small order files, made up for these tests; order 2 changes its status, order 9 comes twice.
+A = [(1, "ON_HOLD"), (2, "COMPLETE"), (3, "COMPLETE"), (4, "CANCELED"), (5, "ON_HOLD")]
+B = [(6, "BACKORDERED"), (2, "CANCELED"), (7, "COMPLETE")]
+C = [(8, "ON_HOLD"), (6, "COMPLETE"), (9, "BACKORDERED"), (9, "BACKORDERED")]
 
 
 def order_file(rows):
-    return "\n".join(json.dumps({"order_id": i, "order_date": "2013-07-25 00:00:00.0",
-                                 "order_customer_id": 9000 + i, "order_status": s})
+    return "\n".join(json.dumps({"order_id": i, "order_date": "2031-01-17 00:00:00.0",
+                                 "order_customer_id": 30 * i, "order_status": s})
                      for i, s in rows)
 
 
@@ -56,6 +53,11 @@ def log_by_batch(spark, path, key, value):
     return out
 
 
+def latest(log):
+    """The last value that a log holds of each key."""
+    return {k: v for batch in sorted(log) for k, v in log[batch].items()}
+
+
 def run_status(spark, run, files, mode):
     for i, rows in enumerate(files):
         land(run, f"file{i + 1}.json", order_file(rows))
@@ -64,12 +66,12 @@ def run_status(spark, run, files, mode):
     return log_by_batch(spark, f"{run}/log", "order_status", "total")
 
 
-ABC_COMPLETE = {0: {"CLOSED": 2, "COMPLETE": 1, "PENDING_PAYMENT": 1},
-                     1: {"CLOSED": 2, "COMPLETE": 4, "PENDING_PAYMENT": 3, "PROCESSING": 1},
-                     2: {"CLOSED": 2, "COMPLETE": 7, "PENDING_PAYMENT": 4, "PROCESSING": 3}}
-ABC_UPDATE = {0: {"CLOSED": 2, "COMPLETE": 1, "PENDING_PAYMENT": 1},
-                   1: {"COMPLETE": 4, "PENDING_PAYMENT": 3, "PROCESSING": 1},
-                   2: {"COMPLETE": 7, "PENDING_PAYMENT": 4, "PROCESSING": 3}}
+ABC_COMPLETE = {0: {"ON_HOLD": 2, "COMPLETE": 2, "CANCELED": 1},
+                1: {"ON_HOLD": 2, "COMPLETE": 3, "CANCELED": 2, "BACKORDERED": 1},
+                2: {"ON_HOLD": 3, "COMPLETE": 4, "CANCELED": 2, "BACKORDERED": 3}}
+ABC_UPDATE = {0: {"ON_HOLD": 2, "COMPLETE": 2, "CANCELED": 1},
+              1: {"COMPLETE": 3, "CANCELED": 2, "BACKORDERED": 1},
+              2: {"ON_HOLD": 3, "COMPLETE": 4, "BACKORDERED": 3}}
 
 
 def test_complete_mode_emits_every_key_each_batch(spark, run):
@@ -83,10 +85,9 @@ def test_update_mode_emits_touched_keys_with_totals(spark, run):
 def test_repeated_file_content_both_modes(spark, tmp_path):
     comp = run_status(spark, str(tmp_path / "c"), [A, B, B, B], "complete")
     upd = run_status(spark, str(tmp_path / "u"), [A, B, B, B], "update")
-    assert comp[2] == {"CLOSED": 2, "COMPLETE": 7, "PENDING_PAYMENT": 5, "PROCESSING": 2}
-    assert comp[3] == {"CLOSED": 2, "COMPLETE": 10, "PENDING_PAYMENT": 7, "PROCESSING": 3}
-    assert upd[2] == {"COMPLETE": 7, "PENDING_PAYMENT": 5, "PROCESSING": 2}
-    assert upd[3] == {"COMPLETE": 10, "PENDING_PAYMENT": 7, "PROCESSING": 3}
+    assert upd[2] == {"COMPLETE": 4, "CANCELED": 3, "BACKORDERED": 2}
+    assert upd[3] == {"COMPLETE": 5, "CANCELED": 4, "BACKORDERED": 3}
+    assert comp[2] == upd[2] | {"ON_HOLD": 2} and comp[3] == upd[3] | {"ON_HOLD": 2}
 
 
 def test_backlog_is_one_first_batch(spark, run):
@@ -100,8 +101,7 @@ def test_backlog_is_one_first_batch(spark, run):
 def test_folded_update_log_equals_last_complete_batch(spark, tmp_path):
     upd_run = str(tmp_path / "u")
     run_status(spark, upd_run, [A, B, C], "update")
-    folded = fold_log(read_batch_log(spark, f"{upd_run}/log"), ["order_status"], ["total"])
-    assert {r.order_status: r.total for r in folded.collect()} == ABC_COMPLETE[2]
+    assert latest(log_by_batch(spark, f"{upd_run}/log", "order_status", "total")) == ABC_COMPLETE[2]
 
 
 def condition_of(start):
@@ -144,8 +144,8 @@ def test_csv_feed_round_trip_and_restart(spark, run):
     jobs.start_completed_orders_feed(spark, f"{run}/in", f"{run}/out", f"{run}/ckpt", "csv",
                                      ONCE).awaitTermination()
     rows = spark.read.schema(ORDER_SCHEMA).csv(f"{run}/out").collect()
-    assert sorted(r.order_id for r in rows) == [3, 5, 5, 5, 6, 6, 6, 7, 7, 7]
-    assert {str(r.order_date) for r in rows} == {"2013-07-25"}
+    assert sorted(r.order_id for r in rows) == [2, 3, 7, 7, 7]
+    assert {str(r.order_date) for r in rows} == {"2031-01-17"}
 
 
 def test_rewritten_file_is_not_read_again(spark, run):
@@ -157,7 +157,7 @@ def test_rewritten_file_is_not_read_again(spark, run):
     jobs.start_status_totals(spark, f"{run}/in", f"{run}/log", f"{run}/ckpt", "complete",
                              ONCE).awaitTermination()
     log = log_by_batch(spark, f"{run}/log", "order_status", "total")
-    assert log[1] == {"CLOSED": 2, "COMPLETE": 4, "PENDING_PAYMENT": 2, "PROCESSING": 2}
+    assert log[1] == {"ON_HOLD": 3, "COMPLETE": 3, "CANCELED": 1, "BACKORDERED": 2}
 
 
 def test_broken_line_counts_under_null_status(spark, run):
@@ -237,8 +237,7 @@ def test_current_table_of_an_update_log_survives_a_replayed_batch(spark, run):
         if os.path.exists(p):
             os.remove(p)
     start().awaitTermination()
-    current = fold_log(read_batch_log(spark, f"{run}/log"), ["order_status"], ["total"])
-    assert {r.order_status: r.total for r in current.collect()} == ABC_COMPLETE[2]
+    assert latest(log_by_batch(spark, f"{run}/log", "order_status", "total")) == ABC_COMPLETE[2]
 
 
 def test_sql_over_a_streaming_view_is_a_stream(spark, run):
@@ -259,8 +258,8 @@ def test_dedup_keeps_each_order_id_once_across_batches(spark, run):
         jobs.start_order_dedup(spark, f"{run}/in", f"{run}/out", f"{run}/ckpt",
                                trigger=ONCE).awaitTermination()
     got = spark.read.schema(ORDER_SCHEMA).parquet(f"{run}/out").collect()
-    assert sorted(r.order_id for r in got) == list(range(1, 11))
-    assert {r.order_id: r.order_status for r in got}[9] == "PENDING_PAYMENT"
+    assert sorted(r.order_id for r in got) == list(range(1, 10))
+    assert {r.order_id: r.order_status for r in got}[2] == "COMPLETE"
 
 
 def test_daily_windows_with_watermark_emit_closed_days_once(spark, run):

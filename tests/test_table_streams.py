@@ -1,6 +1,5 @@
 """Streams over landing tables give the same rows however the tables are stored and read."""
 
-import datetime as dt
 import os
 import shutil
 
@@ -8,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from landfall.functions.orders import decode_order_lines
-from landfall.jobs import order_totals, stream_runs
+from landfall.jobs import stream_runs
 from landfall.streaming.sinks import batch_log_sink, read_batch_log
 from landfall.streaming.sources import line_stream_source
 from tests.compare import rows
@@ -26,9 +25,7 @@ def zones(spark, data_dir, tmp_path_factory):
     return single, folder
 
 
-@pytest.mark.parametrize("job", ["completed_orders_parquet_feed", "completed_orders_feed_restart", "order_append_batch_log",
-                                 "order_current_status_merge", "status_totals_upsert_fold", "status_totals_restart",
-                                 "word_count_restart"])
+@pytest.mark.parametrize("job", ["completed_orders_parquet_feed", "order_append_batch_log", "customer_running_count"])
 def test_folder_of_files_gives_the_rows_of_one_file(spark, zones, job):
     one, many = (getattr(stream_runs, job)(spark, z).toPandas() for z in zones)
     assert len(one) > 0
@@ -42,11 +39,6 @@ def test_append_log_keeps_a_landing_batch_that_spans_micro_batches(spark, zones,
     assert rows(stream_runs.order_append_batch_log(spark, zones[1]).toPandas()) == rows(whole)
 
 
-def test_logs_from_state_equal_the_batch_logs(spark, zones):
-    for job in ("status_totals_update_log", "status_totals_complete_log", "status_totals_backlog_start"):
-        assert rows(getattr(stream_runs, job)(spark, zones[0]).toPandas()) == rows(getattr(order_totals, job)(spark, zones[0]).toPandas())
-
-
 def test_an_old_file_that_lands_late_is_read(spark, tmp_path):
     (tmp_path / "in").mkdir()
     query = lambda: (line_stream_source(spark, str(tmp_path / "in")).select("value").writeStream.format("parquet")
@@ -59,8 +51,7 @@ def test_an_old_file_that_lands_late_is_read(spark, tmp_path):
     assert {r.value for r in spark.read.parquet(str(tmp_path / "out")).collect()} == {"new", "old"}
 
 
-@pytest.mark.parametrize("job", ["order_current_status_merge", "order_dedup_by_id", "status_totals_upsert_fold",
-                                 "daily_status_append_windows", "approx_distinct_orders_per_status"])
+@pytest.mark.parametrize("job", ["customer_running_count", "approx_distinct_orders_per_status"])
 def test_results_do_not_depend_on_the_number_of_micro_batches(spark, zones, monkeypatch, job):
     whole = getattr(stream_runs, job)(spark, zones[1]).toPandas()
     of = stream_runs.order_record_stream_of
@@ -76,23 +67,6 @@ def test_a_small_micro_batch_logs_only_the_keys_it_touches(spark, tmp_path):
     assert read_batch_log(spark, str(tmp_path / "log")).where("batch_id = 1").select("k", "count").collect() == [("b", 2)]
 
 
-def test_late_records_are_left_out_of_day_windows(spark, tmp_path):
-    # A made-up landing zone: one order a file, one file an hour; the last order is ten days late.
-    utc, root = dt.timezone.utc, str(tmp_path)
-    days = ["2024-03-01", "2024-03-12", "2024-03-12", "2024-03-02"]
-    at = [dt.datetime(2024, 3, 12, h, tzinfo=utc) for h in range(len(days))]
-    spark.createDataFrame([(i, "/landing/orders/incoming", f"o{i}", t, 9) for i, t in enumerate(at)],
-                          "file_id long, folder string, file_name string, landed_at timestamp, size_bytes long"
-                          ).write.parquet(f"{root}/landed_files.parquet")
-    spark.createDataFrame([], "outage_id long, stopped_at timestamp, resumed_at timestamp, kind string").write.parquet(f"{root}/job_outages.parquet")
-    spark.createDataFrame([(i, 1, '{"order_id": %d, "order_date": "%s", "order_status": "NEW"}' % (i, d)) for i, d in enumerate(days)],
-                          "file_id long, line_no int, value string").write.parquet(f"{root}/order_lines.parquet")
-    closed = stream_runs.daily_status_append_windows(spark, root).collect()
-    assert [(r.window_start.day, r.total) for r in closed] == [(1, 1)]
-    updates = stream_runs.daily_status_update_windows(spark, root).orderBy("batch_id").collect()
-    assert [(r.batch_id, r.window_start.day, r.total) for r in updates] == [(0, 1, 1), (1, 12, 1), (2, 12, 2)]
-
-
 def test_a_filter_on_decoded_fields_parses_once(spark):
     lines = spark.range(3).select(F.format_string('{"order_id": %d, "order_status": "A"}', "id").alias("value"))
     kept = decode_order_lines(lines).where("order_id > 0 and order_status = 'A'")
