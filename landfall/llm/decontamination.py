@@ -1,7 +1,7 @@
 """Finds benchmark items in documents by edit distance, under edits of their words.
 
-Texts are read as words (letters, digits and characters beyond ASCII, in lower case), so case,
-punctuation and spacing don't matter. From every word of a document starts a window as long as an item. A random walk after
+Texts are read as words (letters and digits in lower case), so case, punctuation and spacing don't
+matter. In scripts that are written without spaces, each character is a word. From every word of a document starts a window as long as an item. A random walk after
 Chakraborty, Goldenberg and Koucky turns a window into a longer string: each step copies the
 current word and then either stays or moves on, as a random function of step and word says. Two
 windows at a small edit distance soon walk in step, so their strings agree in most places. Samples
@@ -33,6 +33,9 @@ ITEM_CHARACTERS = 2_000_000
 #: Characters of documents that are searched at one time.
 CHUNK = 4_000_000
 
+#: An item of fewer words than this proves nothing inside a text; it must be all the text has.
+LEAST_WORDS = 8
+
 #: Bytes of words: letters, digits and whatever is beyond ASCII.
 _WORD_BYTE = np.zeros(256, bool)
 _WORD_BYTE[[*b"0123456789abcdefghijklmnopqrstuvwxyz", *range(128, 256)]] = True
@@ -45,11 +48,42 @@ def repeats(most_edits: float = MOST_EDITS, places: int = PLACES, recall: float
     return math.ceil(math.log(1 - recall) / math.log(max(1 - agree**places, 1e-9)))
 
 
+#: Code points that separate words, and those of scripts without spaces between words.
+_SEPARATORS = ((0x80, 0xBF), (0x2000, 0x206F), (0x3000, 0x3004), (0x3008, 0x303F), (0xFF00, 0xFF0F), (0xFF1A, 0xFF20), (0xFF3B, 0xFF40), (0xFF5B, 0xFF65))
+_UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF))
+
+
+def _within(code: np.ndarray, ranges: tuple[tuple[int, int], ...]) -> np.ndarray:
+    return np.any([(code >= a) & (code <= b) for a, b in ranges], axis=0)
+
+
+def word_edges(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words of UTF-8 bytes that end in a space."""
+    inside = _WORD_BYTE[data]
+    lead = np.flatnonzero(data >= 0xC2)
+    if not len(lead):
+        return runs(inside)
+    # Bytes of the characters beyond ASCII, and their code points.
+    length = np.where(data[lead] >= 0xF0, 4, np.where(data[lead] >= 0xE0, 3, 2))
+    code = data[lead].astype(np.int32) & (0xFF >> (length + 1))
+    for k in (1, 2, 3):
+        more = length > k
+        code[more] = code[more] << 6 | data[lead[more] + k] & 0x3F
+    apart = _within(code, _SEPARATORS)
+    for k in range(4):
+        inside[lead[apart & (length > k)] + k] = False
+    alone = _within(code, _UNSPACED)
+    cut = np.zeros(len(data), bool)
+    cut[lead[alone]] = cut[lead[alone] + length[alone]] = True
+    before = np.append(False, inside[:-1])
+    return np.flatnonzero(inside & (~before | cut)), np.flatnonzero(before & (~inside | cut))
+
+
 def words_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all texts in order, and the text that each belongs to."""
     data = [t.lower().encode("utf-8", "replace") for t in texts]
     joined = np.frombuffer(b" ".join([*data, b""]), np.uint8)
-    starts, stops = runs(_WORD_BYTE[joined])
+    starts, stops = word_edges(joined)
     owner = np.searchsorted(np.cumsum([len(d) + 1 for d in data]), starts, "right")
     return hash_runs(joined, starts, stops), owner
 
@@ -163,6 +197,7 @@ class ItemIndex:
         gap = 2 * longest + 2
         text = np.zeros(len(hashes) + gap * len(texts), np.int32)
         text[np.arange(len(hashes)) + gap * owner] = np.where(self.known[spot] == hashes, spot + 1, 0)
+        n_words = np.bincount(owner, minlength=len(texts))
         bounds = np.searchsorted(owner, np.arange(len(texts))) + gap * np.arange(len(texts))
         starts = np.flatnonzero(text).astype(np.int32)
         pairs = self.candidates(text, starts)
@@ -180,7 +215,8 @@ class ItemIndex:
                 distance, length = edit_distances(windows, item, most)
                 owner = np.searchsorted(bounds, part, "right") - 1
                 out += [(int(o), int(i), int(p - bounds[o]), int(n), int(d))
-                        for o, p, n, d in zip(owner, part, length, distance) if d <= most]
+                        for o, p, n, d in zip(owner, part, length, distance)
+                        if d <= most and (len(item) >= LEAST_WORDS or n == n_words[o])]
         best, kept = {}, []
         for o, i, p, n, d in sorted(out, key=lambda f: (f[0], f[1], f[4], f[2])):
             if all(p >= q + m or q >= p + n for q, m in best.get((o, i), [])):
@@ -193,7 +229,7 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, key: str =
                          item: str = "item_id", item_text: str = "text", most_edits: float = MOST_EDITS) -> DataFrame:
     """Finds (key, item, first_word, n_words, edits): where a document holds a benchmark item with
     at most most_edits of its words inserted, deleted or replaced. Documents without a find are
-    not listed.
+    not listed. Items of fewer than LEAST_WORDS words are only found in documents that hold nothing else.
 
     Benchmark items are read in passes of about ITEM_CHARACTERS, each one pass over the
     documents, so neither side has to fit one machine. Null and empty texts or items hold nothing;

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 
 from landfall.llm.frames import widened
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+#: A comment, declaration or tag. Quotes count behind an equals sign alone, so that a stray one ends nothing.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*+)((?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+)>""", re.S)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = frozenset("script style title textarea noscript template iframe svg".split())
 #: Elements whose text stands in a block of its own.
@@ -38,6 +39,8 @@ _DROPPED_ROLE = frozenset("navigation banner contentinfo complementary search di
 _DROPPED_NAME = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|
     newsletter|subscribe|sidebar|side|menu|nav|navbar|navigation|breadcrumbs?|header|masthead|footer|comments?|disqus|
     replies|respond|related|recommend\w*|share|sharing|social|widget|login|signup|toolbar|pagination)(?=$|[\s_-])""", re.X | re.I)
+#: Elements that a name can condemn; headings and paragraphs belong to what they stand in.
+_NAMED = frozenset("article div section header ul ol dl table form details figure center span a".split())
 _ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 
 
@@ -61,7 +64,8 @@ def _judged(tag: str, attributes: str, stack: list[_Element]) -> tuple[bool, boo
     if not attributes.strip():
         return False, tag == "form"
     found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
-    named = bool(_DROPPED_NAME.search(found.get("class", "")) or _DROPPED_NAME.search(found.get("id", "")))
+    # The id of a section is the anchor of its heading, whatever words that has.
+    named = tag in _NAMED and bool(_DROPPED_NAME.search(found.get("class", "")) or tag != "section" and _DROPPED_NAME.search(found.get("id", "")))
     if tag == "article":
         return False, named
     return ("hidden" in found or found.get("aria-hidden") == "true" or found.get("role", "").lower() in _DROPPED_ROLE
@@ -91,11 +95,15 @@ def parse(page: str) -> list[_Element]:
     """All elements in page order, the root first. Text of dropped elements is left out."""
     root = _Element("html", None)
     elements, stack, at = [root], [root], 0
-    while m := _TOKEN.search(page, at):
+    # No tag ends behind the last bracket, so none is looked for there.
+    last = page.rfind(">") + 1
+    while m := _TOKEN.search(page, at, last):
         if m.start() > at and not stack[-1].dropped:
             stack[-1].parts.append(page[at : m.start()])
         at = m.end()
         if not m[2]:
+            if m[0].startswith("<!--") and not m[0].endswith("-->"):
+                at = len(page)
             continue
         tag = m[2].lower()
         if m[1]:

@@ -86,7 +86,9 @@ def _reach(space: _Space, dims: int):
                 least = np.frombuffer(t["least"][r].as_py())
                 far = space.distances(vectors, stored=False)
                 # |q - x|^2 = |q|^2 + square - 2 q.x; a query without k finds yet has no bound.
-                bound = np.sqrt(np.maximum((vectors**2).sum(axis=1) + space.square - 2 * np.where(np.isnan(least), -np.inf, least), 0)) + 1e-6
+                # Rounding can move a distance by a small share of the common length.
+                slack = 1e-6 * (1 + np.sqrt(space.square))
+                bound = np.sqrt(np.maximum((vectors**2).sum(axis=1) + space.square - 2 * np.where(np.isnan(least), -np.inf, least), 0)) + slack
                 n = far.shape[1]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.arange(n, dtype=np.int32)), pa.array((far - bound[:, None]).min(axis=0)), pa.array((far + bound[:, None]).max(axis=0)),
@@ -94,19 +96,29 @@ def _reach(space: _Space, dims: int):
     return run
 
 
+def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Exact inner products: in doubles where they hold them, else in Python's integers, and those beyond
+    64 bits as the largest such number of their sign."""
+    if np.sqrt((queries**2).sum(axis=1).max() * (vectors**2).sum(axis=1).max()) < 2**53:
+        return queries @ vectors.T
+    whole = lambda m: np.array([int(x) for x in m.ravel()], object).reshape(m.shape)
+    return np.clip(whole(queries) @ whole(vectors).T, -(2**63) + 1, 2**63 - 1)
+
+
 def _best(k: int, dims: int):
     """The k best vectors of a chunk for each query beside it."""
     def run(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t in tables:
             for q_ids, queries, ids, vectors in zip(*(t[c].to_pylist() for c in ("q_ids", "q_vectors", "ids", "vectors"))):
                 q_ids, ids = np.frombuffer(q_ids, np.int64), np.frombuffer(ids, np.int64)
-                scores = np.frombuffer(queries).reshape(-1, dims) @ np.frombuffer(vectors).reshape(-1, dims).T
-                scores[q_ids[:, None] == ids] = -np.inf
-                order = np.lexsort((np.broadcast_to(ids, scores.shape), -scores), axis=1)[:, :k]
+                scores = _products(np.frombuffer(queries).reshape(-1, dims), np.frombuffer(vectors).reshape(-1, dims)).astype(np.int64)
+                # A query's own vector comes last, below every score.
+                scores[q_ids[:, None] == ids] = np.iinfo(np.int64).min
+                order = np.lexsort((np.broadcast_to(ids, scores.shape), ~scores), axis=1)[:, :k]
                 found = np.take_along_axis(scores, order, axis=1)
-                row, column = np.nonzero(np.isfinite(found))
+                row, column = np.nonzero(found > np.iinfo(np.int64).min)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(q_ids[row]), pa.array(ids[order[row, column]]), pa.array(found[row, column].astype(np.int64))],
+                    [pa.array(q_ids[row]), pa.array(ids[order[row, column]]), pa.array(found[row, column])],
                     ["query_id", "id", "score"])
     return run
 
@@ -123,20 +135,19 @@ def largest_products(vectors: DataFrame, is_query: Column, k: int = 20, scale: i
 
     Keys are integers. Rows with a null key, a null vector or a null or non-finite component take
     no part, neither as query nor as find; shorter vectors count as filled up with zeros. A query
-    with fewer others gets them all; repeated keys are never found for each other. Inner products
-    must stay below 2^53, where doubles are exact; larger ones are refused.
+    with fewer others gets them all; repeated keys are never found for each other. Scores beyond 64 bits
+    are given as the largest such number of their sign.
     """
     usable = F.col(vector).isNotNull() & F.col(key).isNotNull() & F.forall(
         vector, lambda x: x.isNotNull() & ~F.isnan(x.cast("double")) & (F.abs(x.cast("double")) < float("inf")))
     rows = vectors.where(usable).select(F.col(key).cast("long").alias("id"), F.coalesce(is_query, F.lit(False)).alias("q"), F.transform(
-        vector, lambda x: F.floor(x.cast("double") * scale).cast("double")).alias("v"))
+        vector, lambda x: F.when(F.abs(x.cast("double")) * scale < 2**53, F.floor(x.cast("double") * scale).cast("double"))
+        .otherwise(x.cast("double") * scale)).alias("v"))
     square = F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)
     size = rows.agg(F.max(F.size("v")).alias("dims"), F.max(square).alias("square")).first()
     schema = f"query_id long, rank int, {key} long, score long"
     if not size.dims:
         return vectors.sparkSession.createDataFrame([], schema)
-    if size.square >= 2**53:
-        raise ValueError("inner products are too large to be exact")
     rows = rows.withColumn("v", F.concat("v", F.array_repeat(F.lit(0.0), F.lit(size.dims) - F.size("v"))))
     pivots = rows.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).collect()
     space = _Space(np.array([r.v for r in pivots]), size.square)

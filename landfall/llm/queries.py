@@ -1,13 +1,13 @@
 """Corpus jobs over a folder that holds the tables documents, labels, pages, embeddings,
-benchmark and conversations. Each applies one operator to its whole table."""
+benchmark and mail_messages. Each applies one operator to its whole table."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import (centroids, decontamination, divergence, language_model, main_text, mixing, nearest, quality, secrets, simhash,
-                          toxicity, warc)
+from landfall.llm import (centroids, decontamination, divergence, language_model, main_text, mixing, nearest, quality, quotations,
+                          secrets, simhash, toxicity, warc)
 from landfall.llm.frames import table
 from landfall.session import new_run_folder
 
@@ -83,6 +83,12 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
                         page("refers_to").alias("refers_to"))
 
 
+def reply_threads(spark: SparkSession, folder: str) -> DataFrame:
+    """Every mail with its own words alone and the mail of its thread that it answers, by what it quotes."""
+    messages = table(spark, folder, "mail_messages")
+    return quotations.link_quotations(messages, conversation="thread_id").drop("text")
+
+
 def top_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 vectors with the largest inner products for every 20th vector, exactly."""
     return nearest.largest_products(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20, scale=64)

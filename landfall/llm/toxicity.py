@@ -3,7 +3,8 @@
 Only whole documents have labels. Each sentence has a score of its own, a logistic one over its
 words and their beginnings; a document is toxic if any sentence is (noisy-or). Fitting the document
 scores to the labels teaches the sentence scores, which then tell where a text offends. Sentences
-without a telling word have no part in this, so that a long harmless text doesn't add up to a toxic one.
+without a telling word have no part in this, and weakly telling ones only where there are more of them
+than in clean texts, so that a long harmless text doesn't add up to a toxic one.
 """
 
 from __future__ import annotations
@@ -27,24 +28,36 @@ STEPS = 1000
 #: Beginnings of words that count as features, in letters.
 BEGINNINGS = (4, 5, 6, 7)
 
-_PIECES = re.compile(r"[^\W\d_]+|[.!?\n]")
-_SENTENCE = re.compile(r"[^.!?\n]+[.!?]?")
-_STOPS = frozenset(".!?\n")
+#: Words of a sentence at most: a text without sentence ends is cut into pieces of this length.
+LONGEST = 80
+
+_ENDS = ".!?\\n\u3002\uff01\uff1f\u2026\u0964\u061f\u06d4"
+_PIECES = re.compile(rf"[^\W\d_]+|[{_ENDS}]")
+_SENTENCE = re.compile(rf"[^{_ENDS}]+[{_ENDS}]?")
+_STOPS = frozenset(_ENDS.replace("\\n", "\n"))
 
 
 def features(word: str) -> list[str]:
     return [word + "$", *(word[:n] for n in BEGINNINGS if len(word) >= n)]
 
 
+def _numbered(ends: np.ndarray) -> np.ndarray:
+    """Each word's sentence, given which pieces are sentence ends."""
+    place = np.arange(len(ends))
+    since = place - np.maximum.accumulate(np.where(ends, place, -1)) - 1
+    return np.cumsum(ends | ((since > 0) & (since % LONGEST == 0)))
+
+
 class ToxicityModel:
     """Weights of words and beginnings of words; a sentence's logit is their sum and a bias. A
-    sentence in which no word has a weight is harmless for certain."""
+    sentence in which no word has a weight is harmless for certain. The background is what a word of a
+    clean text adds to the document on average, in log chances."""
 
-    def __init__(self, weights: dict[str, float], bias: float):
-        self.weights, self.bias, self._words = weights, bias, {}
+    def __init__(self, weights: dict[str, float], bias: float, background: float = 0.0):
+        self.weights, self.bias, self.background, self._words = weights, bias, background, {}
 
     def __getstate__(self):
-        return {"weights": self.weights, "bias": self.bias, "_words": {}}
+        return {"weights": self.weights, "bias": self.bias, "background": self.background, "_words": {}}
 
     def _weight(self, word: str) -> float:
         known = self._words.get(word)
@@ -55,21 +68,28 @@ class ToxicityModel:
             self._words[word] = known
         return known
 
-    def sentences(self, text: str) -> np.ndarray:
-        """A probability for each sentence that has words; a word counts once in its sentence."""
+    def sentences(self, text: str) -> tuple[np.ndarray, int]:
+        """The chances of the sentences that hold a telling word, and the number of all words. A
+        word counts once in its sentence."""
         words = _PIECES.findall(text.lower())
         known = self._words
         values = np.array([known[w] if w in known else self._weight(w) for w in words])
-        stop = np.isnan(values)
-        values[stop] = 0
-        part = np.cumsum(stop)
-        if not len(values):
-            return np.zeros(0)
-        chance = 1 / (1 + np.exp(-np.bincount(part, values) - self.bias))
-        return np.where(np.bincount(part, values != 0) > 0, chance, 0.0)[np.bincount(part, ~stop) > 0]
+        telling = np.flatnonzero(np.nan_to_num(values))
+        ends = np.isnan(values)
+        count = len(ends) - int(ends.sum())
+        if not len(telling):
+            return np.zeros(0), count
+        once = {(p, words[i]): i for p, i in zip(_numbered(ends)[telling].tolist(), telling.tolist())}
+        number = np.unique([p for p, _ in once], return_inverse=True)[1]
+        return 1 / (1 + np.exp(-np.bincount(number, values[list(once.values())]) - self.bias)), count
 
     def score(self, text: str) -> float:
-        return float(1 - np.prod(1 - self.sentences(text)))
+        """Noisy-or over the offending sentences, and over the others as far as they add up to more
+        than those of a clean text as long."""
+        chance, count = self.sentences(text)
+        offending = chance >= 0.5
+        rest = max(0.0, -np.log1p(-chance[~offending]).sum() - 2 * self.background * count)
+        return float(1 - np.prod(1 - chance[offending]) * np.exp(-rest))
 
     def offending(self, text: str, least: float = 0.5) -> list[tuple[int, int]]:
         """Where the sentences lie whose own score is least or more."""
@@ -103,16 +123,17 @@ def fit(texts: list[str], labels: list[int], steps: int = STEPS, penalty: float
     names = {f: i for i, f in enumerate(sorted(_telling(texts, labels)))}
     feature, sentence, owner, known = array("i"), array("i"), array("i"), {}
     for d, text in enumerate(texts):
-        for part in re.split(r"[.!?\n]", text.lower()):
-            if own := _PIECES.findall(part):
-                for w in own:
-                    if w not in known:
-                        known[w] = [names[f] for f in features(w) if f in names]
-                found = [f for w in own for f in known[w]]
-                if found:
-                    feature.extend(found)
-                    sentence.extend([len(owner)] * len(found))
+        words = _PIECES.findall(text.lower())
+        part, last = _numbered(np.array([w in _STOPS for w in words], bool)).tolist(), None
+        for p, w in dict.fromkeys(zip(part, words)):
+            if w not in known:
+                known[w] = [] if w in _STOPS else [names[f] for f in features(w) if f in names]
+            if known[w]:
+                if p != last:
                     owner.append(d)
+                    last = p
+                feature.extend(known[w])
+                sentence.extend([len(owner) - 1] * len(known[w]))
     feature, sentence, owner = (np.array(x, np.int64) for x in (feature, sentence, owner))
     labels = np.array(labels, float)
 
@@ -130,7 +151,10 @@ def fit(texts: list[str], labels: list[int], steps: int = STEPS, penalty: float
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         move = 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         theta, bias = theta - move[:-1], bias - move[-1]
-    return ToxicityModel({f: float(theta[i]) for f, i in names.items()}, float(bias))
+    model = ToxicityModel({f: float(theta[i]) for f, i in names.items()}, float(bias))
+    clean = [model.sentences(text) for text, label in zip(texts, labels) if not label]
+    model.background = float(sum(-np.log1p(-c[c < 0.5]).sum() for c, _ in clean) / max(1, sum(n for _, n in clean)))
+    return model
 
 
 def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
