@@ -116,3 +116,14 @@ def defect_of(decoded: Column) -> Column:
         bad = c if bad is None else (bad | c)
     return (F.when(~decoded["is_object"], F.lit("malformed"))
             .when(bad, F.lit("bad_field")))
+
+
+def field_texts(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``<field>_text`` for each declared field: its string, or its number if written without an
+    exponent, as text; null for anything else."""
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    base = lines.columns
+    parsed = lines.select(*base, F.inline(F.array(F.struct(_only_object(parse_line(F.col(value))).alias("_v")))))
+    field = lambda f, kind: F.try_variant_get("_v", f"$.{f}", kind)
+    plain = lambda f: F.schema_of_variant(field(f, "variant")).rlike("^(STRING|BIGINT|DECIMAL)")
+    return parsed.select(*base, *[F.when(plain(f), field(f, "string")).alias(f"{f}_text") for f in ORDER_FIELDS])

@@ -53,3 +53,30 @@ def word_form(token: Column) -> Column:
     if not _udf:
         _udf.append(_make_udf())
     return _udf[0](token)
+
+
+def _make_line_udf():
+    fold = _make_folder()
+
+    def words(lines: pd.Series) -> pd.Series:
+        known = {}
+
+        def word(token: str) -> str:
+            if token not in known:
+                known[token] = fold(token)
+            return known[token]
+
+        return lines.map(lambda v: None if v is None else [w for t in v.split(" ") if (w := word(t))])
+
+    return F.pandas_udf(words, "array<string>").asNondeterministic()
+
+
+_line_udf = []
+
+
+def line_words(value: Column) -> Column:
+    """The folded words of a line in order, without tokens that fold to nothing. Only needed where
+    words must keep their places; each distinct token of an Arrow batch is folded once."""
+    if not _line_udf:
+        _line_udf.append(_make_line_udf())
+    return _line_udf[0](value)

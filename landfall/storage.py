@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from landfall.session import new_run_folder
 
 
 def _at(spark: SparkSession, path: str):
@@ -36,3 +38,11 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     files, place = _at(spark, source)
     if not files.rename(place, spark._jvm.org.apache.hadoop.fs.Path(target)):
         raise OSError(f"can't move {source} to {target}")
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """The rows written once to a new folder of the cluster's shared storage and read from there, for
+    results that several steps need."""
+    path = new_run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
