@@ -6,9 +6,15 @@ lists, since neither the grams of a corpus nor its words fit one machine for goo
 1. every task counts the grams and words of its training texts, and of the others with count 0;
 2. the counts are merged per shard (grams by their last two context bytes, words by hash), in
    steps of FAN_IN lists so that no task holds more than a bounded number of them;
-3. documents lie in blocks of about BLOCK_BYTES; a block asks each shard for the values of its
+3. the finished values are dealt anew over as many lookup shards as there are blocks, now by a hash,
+   so that a common context burdens none of them;
+4. documents lie in blocks of about BLOCK_BYTES; a block asks each lookup shard for the values of its
    distinct grams and words, and sums the answers up for its documents.
 
+All blocks together ask a lookup shard for about as much as one block holds, so a single copy of the
+model serves them. Only past LOOKUPS blocks, about a terabyte of text, is there one more copy for each
+further LOOKUPS blocks.
+
 Only the upper tree, at most 2^24 nodes whatever the corpus, passes through the Spark driver.
 """
 
@@ -26,6 +32,7 @@ from landfall.llm.frames import parts_for, settled, text_bytes
 
 BLOCK_BYTES = 16_000_000
 FAN_IN = 64
+LOOKUPS = 1 << 16
 #: Texts that are sorted at one time; their numbers fill the free byte of a gram.
 BATCH = 256
 BATCH_BYTES = 2_000_000
@@ -54,9 +61,17 @@ def _shard(keys: np.ndarray, words: bool, shards: int) -> np.ndarray:
     return (spread % np.uint64(shards)).astype(np.int32)
 
 
-def _by_shard(keys: np.ndarray, words: bool, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+def _lookup(keys: np.ndarray, words: bool, shards: int) -> np.ndarray:
+    """Where a finished value is looked up: words as in _shard, grams by their last four context bytes."""
+    if words:
+        return _shard(keys, True, shards)
+    spread = (keys >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+    return (spread % np.uint64(shards)).astype(np.int32)
+
+
+def _by_shard(keys: np.ndarray, words: bool, shards: int, deal=_shard) -> Iterator[tuple[int, np.ndarray]]:
     """Each shard that holds some of the sorted keys, with their places."""
-    shard = _shard(keys, words, shards)
+    shard = deal(keys, words, shards)
     order = np.argsort(shard, kind="stable")
     for places in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1):
         if len(places):
@@ -142,15 +157,16 @@ def _evidence(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [pa.array([ids.tobytes()], pa.binary()), pa.array([values.tobytes()], pa.binary())], ["ids", "nodes"])
 
 
-def _values(shards: int, top: ct.Top):
-    """Replaces counts by what scoring needs: log10 of a gram's probability; a word's count."""
+def _values(shards: int, lookups: int, top: ct.Top):
+    """What scoring looks up, by lookup shard: log10 of a gram's probability; a word's count."""
     def run(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t in tables:
             for shard, keys, numbers in zip(*(t[c].to_pylist() for c in ("shard", "keys", "numbers"))):
+                keys, values = ct.unpack(keys, "u8", True), ct.unpack(numbers, "i8")
                 if shard < shards:
-                    counts = ct.unpack(numbers, "i8")
-                    numbers = ct.pack(ct.Tree(ct.unpack(keys, "u8", True), counts).log10(top).astype(np.float32))
-                yield _row(shard, 0, keys, numbers)
+                    values = ct.Tree(keys, values).log10(top).astype(np.float32)
+                for lookup, at in _by_shard(keys, shard >= shards, lookups, _lookup):
+                    yield _row(lookup, 0, ct.pack(keys[at], True), ct.pack(values[at]))
     return run
 
 
@@ -174,7 +190,7 @@ def _ask(shards: int):
     def run(table: pa.Table) -> pa.Table:
         block, out = table["part"][0].as_py(), []
         for kind, keys in enumerate(_block_keys([(x,) for x in table["text"].to_pylist()])):
-            out += [_row(shard, block, ct.pack(keys[at], True), b"") for shard, at in _by_shard(keys, bool(kind), shards)]
+            out += [_row(shard, block, ct.pack(keys[at], True), b"") for shard, at in _by_shard(keys, bool(kind), shards, _lookup)]
         return pa.Table.from_batches(out)
     return run
 
@@ -184,7 +200,9 @@ def _answer(shards: int):
         if not len(asked):
             return pa.Table.from_batches([_row(0, 0, b"", b"")]).slice(0, 0)
         shard, kind = asked["shard"][0].as_py(), "f4" if asked["shard"][0].as_py() < shards else "i8"
-        known, values = ct.unpack(model["keys"][0].as_py(), "u8", True), ct.unpack(model["numbers"][0].as_py(), kind)
+        known = np.concatenate([ct.unpack(x, "u8", True) for x in model["keys"].to_pylist()])
+        order = np.argsort(known, kind="stable")
+        known, values = known[order], np.concatenate([ct.unpack(x, kind) for x in model["numbers"].to_pylist()])[order]
         return pa.Table.from_batches([
             _row(shard, block, b"", ct.pack(values[np.searchsorted(known, ct.unpack(keys, "u8", True))]))
             for block, keys in zip(asked["part"].to_pylist(), asked["keys"].to_pylist())])
@@ -198,7 +216,7 @@ def _score(shards: int):
         keys, values = _block_keys(rows), []
         for kind, own in enumerate(keys):
             values.append(np.zeros(len(own)))
-            for shard, at in _by_shard(own, bool(kind), shards):
+            for shard, at in _by_shard(own, bool(kind), shards, _lookup):
                 values[kind][at] = ct.unpack(given[shard], "i8" if kind else "f4")
         out = []
         for batch in _batches(iter(rows)):
@@ -231,7 +249,7 @@ def score_texts(documents: DataFrame, learn: Column, key: str = "doc_id", text:
     rows = documents.select(F.col(key).alias("row"), F.coalesce(learn, F.lit(False)).alias("learn"),
                             text_bytes(text).alias("text"))
     blocks = parts_for(documents, text, BLOCK_BYTES)
-    shards = min(max(16, blocks), 4096)
+    shards, lookups = min(max(16, blocks), 4096), min(max(16, blocks), LOOKUPS)
 
     counts = rows.select("learn", "text").mapInArrow(_count(shards), _LISTS)
     model = settled(_merged(counts, max(2, counts.rdd.getNumPartitions())))
@@ -247,15 +265,15 @@ def score_texts(documents: DataFrame, learn: Column, key: str = "doc_id", text:
 
     block = F.pmod(F.xxhash64("row", F.octet_length("text"), F.crc32("text")), F.lit(blocks)).cast("int")
     in_blocks = rows.select(block.alias("part"), "row", "text")
-    asked = in_blocks.groupBy("part").applyInArrow(_ask(shards), _LISTS)
-    groups = -(-blocks // FAN_IN)
-    model = (model.mapInArrow(_values(shards, top), _LISTS)
-             .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))))
-    answers = (asked.withColumn("salt", F.pmod("part", F.lit(groups)))
-               .groupBy("shard", "salt").cogroup(model.groupBy("shard", "salt")).applyInArrow(_answer(shards), _LISTS))
+    asked = in_blocks.groupBy("part").applyInArrow(_ask(lookups), _LISTS)
+    copies = -(-blocks // lookups)
+    model = (model.mapInArrow(_values(shards, lookups, top), _LISTS)
+             .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))))
+    answers = (asked.withColumn("salt", F.pmod("part", F.lit(copies)))
+               .groupBy("shard", "salt").cogroup(model.groupBy("shard", "salt")).applyInArrow(_answer(lookups), _LISTS))
     kind = documents.schema[key].dataType.simpleString()
     scored = in_blocks.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(
-        _score(shards), f"row {kind}, n_tokens long, n_known long, known_log double, score double")
+        _score(lookups), f"row {kind}, n_tokens long, n_known long, known_log double, score double")
     return scored.select(
         F.col("row").alias(key), "n_tokens", "n_known", F.lit(total.n).cast("long").alias("train_tokens"),
         (F.col("known_log") - F.col("n_tokens") * F.log10(F.lit(float(total.n + total.v + 1)))).alias("base_score"),
