@@ -13,6 +13,7 @@ import binascii
 import hashlib
 import json
 import re
+from bisect import bisect
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -34,7 +35,10 @@ _PEM = re.compile(r"""-----BEGIN\x20([A-Z0-9\x20]*PRIVATE\x20KEY)-----
 _ESCAPED = re.compile(r"\\+(?:[nrt]|(?=/))")
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
 #: Encoded keys start with an ASN.1 sequence (0x30), the name openssh-key-v1 or -----BEGIN.
-_ENCODED = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-P]|b3BlbnNzaC1rZXktdjE|LS0tLS1CRUdJTi)[A-Za-z0-9+/]{30,}={0,2}|(?<![0-9A-Fa-f])30[0-9A-Fa-f]{60,}")
+_ENCODED = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-P]|b3BlbnNzaC1rZXktdjE|LS0tLS1CRUdJTi)[A-Za-z0-9+/_-]{30,}|(?<![0-9A-Fa-f])30[0-9A-Fa-f]{60,}")
+#: The two alphabets of base64, and how either goes on in the next line.
+_DIGITS = [re.compile(rf"[A-Za-z0-9{more}]+={{0,2}}") for more in ("+/", "_-")]
+_NEXT_LINE = re.compile(r"(?:[\x20\t]*\r?\n|(?:\\+r)?\\+n)[\x20\t]*([A-Za-z0-9+/_-]+={0,2})(?![^\s\"'\\<,;}])")
 _OPENSSH = b"openssh-key-v1\0"
 
 
@@ -61,7 +65,7 @@ def _fields(data: bytes, depth: int = 0) -> list[tuple[int, bytes]] | None:
 
 
 def is_key(data: bytes) -> bool:
-    """Whether data is a private or public key in ASN.1 or an OpenSSH private key."""
+    """Whether data is a private key, in ASN.1 or as OpenSSH writes it."""
     if data.startswith(_OPENSSH):
         at = len(_OPENSSH)
         for _ in range(3):  # cipher, key derivation and its options, each with its length before it
@@ -72,10 +76,9 @@ def is_key(data: bytes) -> bool:
     if data[:1] != b"\x30" or not (outer := _fields(data)) or len(outer) != 1:
         return False
     tags = [tag for tag, _ in _fields(outer[0][1]) or []]
-    # version and numbers (RSA, DSA), version and octets (EC), version, algorithm and octets
-    # (PKCS 8), algorithm and octets (encrypted) or algorithm and bits (public).
-    return (tags[:2] == [2, 2] and len(tags) >= 5 or tags[:2] == [2, 4] or tags[:3] == [2, 0x30, 4]
-            or tags in ([0x30, 4], [0x30, 3]))
+    # version and numbers (RSA, DSA), version and octets (EC), version, algorithm and octets (PKCS 8)
+    # or algorithm and octets (encrypted). Algorithm and bits would be a public key.
+    return tags[:2] == [2, 2] and len(tags) >= 5 or tags[:2] == [2, 4] or tags[:3] == [2, 0x30, 4] or tags == [0x30, 4]
 
 
 def _decoded(text: str) -> bytes:
@@ -99,6 +102,32 @@ def _holds_key(data: bytes) -> bool:
     return is_key(data) or data.startswith(b"-----BEGIN") and any(map(_is_pem_key, _PEM.finditer(data.decode("latin-1"))))
 
 
+def _line_ends(text: str, end: int) -> list[int]:
+    """Where wrapped base64 may end whose first line ends at end, the longest stretch first. All lines
+    but the first and last have the same width."""
+    ends, width = [end], None
+    while text[end - 1] != "=" and (line := _NEXT_LINE.match(text, end)):
+        size = len(line[1])
+        if width is not None and size > width:
+            break
+        end = line.end()
+        ends.append(end)
+        if width is not None and size < width:
+            break
+        width = size
+    # A word in the line below the key may look like its last line.
+    return [*ends[:-3:-1], *ends[:1]]
+
+
+def _key_end(text: str, start: int) -> int | None:
+    """The end of the encoded key that starts at start, if one does."""
+    for digits in _DIGITS:
+        for end in _line_ends(text, digits.match(text, start).end()):
+            if _holds_key(_decoded(_ESCAPED.sub("", text[start:end]))):
+                return end
+    return None
+
+
 def _is_signed(header: str) -> bool:
     try:
         found = json.loads(_decoded(header))
@@ -112,11 +141,13 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     found = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 12]
     found += [("access", *m.span()) for m in _ACCESS.finditer(text)] if "AKIA" in text else []
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
-    if "-----BEGIN" in text:
-        found += [("pem", *m.span()) for m in _PEM.finditer(text) if _is_pem_key(m)]
+    pems = [m.span() for m in _PEM.finditer(text) if _is_pem_key(m)] if "-----BEGIN" in text else []
+    found += [("pem", *span) for span in pems]
     if "eyJ" in text:
         found += [("token", *m.span()) for m in _SIGNED.finditer(text) if _is_signed(m[1])]
-    found += [("key", *m.span()) for m in _ENCODED.finditer(text) if _holds_key(_decoded(m[0]))]
+    # The body of a PEM key is an encoded key, too.
+    known = lambda at: (i := bisect(pems, (at,))) > 0 and at < pems[i - 1][1]
+    found += [("key", m.start(), end) for m in _ENCODED.finditer(text) if not known(m.start()) and (end := _key_end(text, m.start()))]
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0])))
 
 

@@ -5,7 +5,8 @@ records that name the first one as their origin. Reading groups them by origin,
 order of their segment numbers, checks the total length and undoes the chunked transfer framing.
 
 Archives are written and read by Spark's text source with the mark between records as its line
-end, so they may lie in any store, and a task holds one record at a time.
+end, so they may lie in any store, and a task holds one record at a time. A payload of an archive made
+elsewhere may hold that mark too: pieces are put together again until a record has its stated length.
 """
 
 from __future__ import annotations
@@ -19,13 +20,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.frames import text_bytes
+from landfall.llm.frames import settled, text_bytes
 
 VERSION = "WARC/1.1\r\n"
+#: What records of all versions start with.
+MARK = "WARC/1."
 #: Bytes of a segment, and of a chunk of the transfer framing.
 SEGMENT_BYTES = 1_000_000
 CHUNK_BYTES = 64_000
 
+#: Records that are handed on at one time, and about their bytes.
+BATCH = 1000
+BATCH_BYTES = 8_000_000
+
 _HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
 
 
@@ -36,7 +43,7 @@ def digest(payload: bytes) -> str:
 def chunked(payload: bytes, size: int = CHUNK_BYTES) -> bytes:
     """Chunked transfer framing. Chunks also end inside every mark between records that the
     payload itself may hold, so that no reader takes it for one."""
-    mark, cuts, at = VERSION.encode(), set(range(0, len(payload), size)), -1
+    mark, cuts, at = MARK.encode(), set(range(0, len(payload), size)), -1
     while (at := payload.find(mark, at + 1)) >= 0:
         cuts.add(at + 4)
     cuts = [*sorted(cuts), len(payload)]
@@ -93,14 +100,18 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
     rows = pages.select(F.col(key).cast("string").alias("name"), F.col(key).alias("key"), F.col(url).cast("string").alias("url"),
                         text_bytes(payload).alias("payload"))
     rows = rows.withColumn("sha", F.sha1("payload"))
-    first = (rows.where(F.octet_length("payload") >= least_revisit).groupBy("sha")
-             .agg(F.max("key").cast("string").alias("origin")))
-    rows = rows.join(first, "sha", "left").select("name", "url", "payload", "origin")
+    # Equal payloads come together as keys and digests alone; the payloads are dealt by key.
+    digests = settled(rows.where(F.octet_length("payload") >= least_revisit).select("name", "key", "sha"))
+    first = digests.groupBy("sha").agg(F.max("key").cast("string").alias("origin"))
+    revisits = settled(digests.join(first, "sha").where("name <> origin").select(F.col("name").alias("_name"), F.col("sha").alias("_sha"), "origin")
+                       .distinct())
+    rows = (rows.join(revisits, (F.col("name") == F.col("_name")) & (F.col("sha") == F.col("_sha")), "left")
+            .select("name", "url", "payload", "origin"))
 
     def run(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t in tables:
             for name, link, data, origin in zip(*(c.to_pylist() for c in t.columns)):
-                name, origin = f"urn:page:{name}", None if origin in (None, name) else f"urn:page:{origin}"
+                name, origin = f"urn:page:{name}", None if origin is None else f"urn:page:{origin}"
                 made = list(records_of(name, link, data, origin, segment_bytes))
                 yield pa.RecordBatch.from_arrays([pa.array(made, pa.binary())], ["value"])
     (rows.mapInArrow(run, "value binary").select(F.concat(F.lit(VERSION), F.col("value").cast("string")).alias("value"))
@@ -111,26 +122,52 @@ _PARSED = ("record_id string, type string, url string, payload_digest string, re
            "segment int, total_length long, whole boolean, block binary")
 
 
+def _split(record: bytes) -> tuple[dict[str, str], bytes | None, int | None]:
+    """Fields, block and stated length of a record; None for a part that isn't there."""
+    head, blank, block = record.partition(b"\r\n\r\n")
+    fields = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in head.decode("utf-8", "replace").split("\r\n"))}
+    size = fields.get("content-length", "")
+    return fields, block if blank else None, int(size) if size.isdigit() else None
+
+
+def _records(pieces: Iterator[tuple[str, bytes]]) -> Iterator[tuple[dict[str, str], bytes, int]]:
+    """Whole records from the pieces (file, bytes) between marks, each file's in order. A record takes
+    pieces until it has its stated length or its file ends."""
+    held, missing, place = [], 0, None
+    for file, piece in pieces:
+        if held and file == place and missing > 0:
+            held.append(piece)
+            missing -= len(MARK) + len(piece)
+            continue
+        if held:
+            yield _split(MARK.encode().join(held))
+        _, block, size = _split(piece)
+        held, missing, place = [piece], (size or 0) - len(block or b""), file
+    if held:
+        yield _split(MARK.encode().join(held))
+
+
 def _parsed(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     bare = lambda v: v.strip("<>") if v else None
     number = lambda v: int(v) if v and v.isdigit() else None
-    for t in tables:
-        columns = [[] for _ in range(10)]
-        for value in t["value"].to_pylist():
-            head, blank, block = value.partition(b"\r\n\r\n")
-            fields = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in head.decode("utf-8", "replace").split("\r\n"))}
-            get, size = fields.get, number(fields.get("content-length"))
-            if not blank or size is None:
-                continue
-            origin, record = bare(get("warc-segment-origin-id")), bare(get("warc-record-id"))
-            row = (record, get("warc-type"), get("warc-target-uri"), (get("warc-payload-digest") or "").removeprefix("sha1:") or None,
-                   bare(get("warc-refers-to")), origin or record, number(get("warc-segment-number")),
-                   number(get("warc-segment-total-length")), len(block) >= size, block[:size])
-            for column, x in zip(columns, row):
-                column.append(x)
-        kinds = [pa.string()] * 6 + [pa.int32(), pa.int64(), pa.bool_(), pa.binary()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                         [f.split(" ")[0] for f in _PARSED.split(", ")])
+    kinds = [pa.string()] * 6 + [pa.int32(), pa.int64(), pa.bool_(), pa.binary()]
+    names = [f.split(" ")[0] for f in _PARSED.split(", ")]
+    made = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+    rows, held = [], 0
+    for fields, block, size in _records(p for t in tables for p in zip(t["file"].to_pylist(), t["value"].to_pylist())):
+        if block is None or size is None:
+            continue
+        get = fields.get
+        origin, record = bare(get("warc-segment-origin-id")), bare(get("warc-record-id"))
+        rows.append((record, get("warc-type"), get("warc-target-uri"), (get("warc-payload-digest") or "").removeprefix("sha1:") or None,
+                     bare(get("warc-refers-to")), origin or record, number(get("warc-segment-number")),
+                     number(get("warc-segment-total-length")), len(block) >= size, block[:size]))
+        held += len(block)
+        if held > BATCH_BYTES or len(rows) == BATCH:
+            yield made(rows)
+            rows, held = [], 0
+    if rows:
+        yield made(rows)
 
 
 def _payloads(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,8 +191,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     A record whose segments are missing, repeated or of the wrong total length, or whose framing is
     broken, has a null payload. A revisit has an empty one: refers_to names the record that has it.
+    Archives of versions 1.0 and 1.1 are read. Other records, such as requests, are left out.
     """
-    raw = spark.read.option("lineSep", VERSION).text(path).where("value <> ''").select(F.col("value").cast("binary").alias("value"))
+    raw = spark.read.option("lineSep", MARK).text(path).select(F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("value"))
     parsed = raw.mapInArrow(_parsed, _PARSED)
     single = parsed.where("segment is null and type in ('response', 'revisit')")
     # Segments of one record, whose number its length bounds.
