@@ -25,7 +25,8 @@ SLOTS_PER_SOURCE = 4096
 #: Slots of a source with a target, at least.
 LEAST_SLOTS = 1024
 MOST_REPEATS = 2.0
-SHARDS = 1024
+#: Each source's documents are laid out in 2^SHARD_BITS parts, which are put end to end afterwards.
+SHARD_BITS = 16
 
 _GOLDEN = (math.sqrt(5) - 1) / 2
 
@@ -57,7 +58,9 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), sh
     named = documents.drop("mix_size", "mix_source_size", "mix_target", "mix_taken", "mix_slot")
     sized = named.withColumn("mix_size", F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long"))
     order = F.xxhash64(F.lit(seed), F.col(key).cast("string"))
-    sized = sized.withColumn("_shard", F.shiftrightunsigned(order, 54).cast("int")).withColumn("_order", order)
+    # A hash stands for the text in the order of rows, so that the text itself only moves if it is asked for.
+    sized = (sized.withColumn("_shard", F.shiftrightunsigned(order, 64 - SHARD_BITS).cast("int")).withColumn("_order", order)
+             .withColumn("_content", F.xxhash64(F.col(text), F.col(key))))
     # The shards' sums stay on the cluster's side of a join; only one row per source is gathered.
     per_shard = sized.groupBy(source, "_shard").agg(F.sum("mix_size").alias("_words"))
     sources = per_shard.groupBy(source).agg(F.sum("_words").alias("n")).collect()
@@ -91,8 +94,7 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), sh
     before = Window.partitionBy(source).orderBy("_shard").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_shard.select(F.col(source).alias("_s"), F.col("_shard").alias("_h"),
                                F.coalesce(F.sum("_words").over(before.partitionBy(source)), F.lit(0)).alias("_offset"))
-    content = F.xxhash64(F.col(text), F.col(key))
-    inside = (Window.partitionBy(source, "_shard").orderBy("_order", key, content)
+    inside = (Window.partitionBy(source, "_shard").orderBy("_order", key, "_content")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     laid = (sized.withColumn("_end", F.sum("mix_size").over(inside))
             .join(offsets, F.col(source).eqNullSafe(F.col("_s")) & (F.col("_shard") == F.col("_h")))
