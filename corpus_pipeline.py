@@ -7,6 +7,8 @@ what the one before kept, written as Parquet in between.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,17 @@ from landfall.llm import decontamination, mixing, secrets, simhash, toxicity
 from landfall.llm.frames import settled, table
 
 
+def _judged(docs: DataFrame, added: tuple[str, ...], judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that judge returns, with the columns of docs. Those named like one that judge adds are
+    set aside meanwhile."""
+    own = {c: f"_own_{c}" for c in docs.columns if c.lower() in added}
+    return judge(docs.withColumnsRenamed(own)).select(*[F.col(own.get(c, c)).alias(c) for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents below 0.5 by a toxicity model of the labelled ones; null texts stay."""
     model = toxicity.train(docs, table(spark, folder, "labels"))
-    return toxicity.score_toxicity(docs, model).where("toxicity < 0.5").select(docs.columns)
+    return _judged(docs, ("toxicity", "toxic_spans"), lambda d: toxicity.score_toxicity(d, model).where("toxicity < 0.5"))
 
 
 def _row_key() -> Column:
@@ -43,7 +52,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, credentials in their texts replaced by a mark; n_chars follows the text."""
-    clean = secrets.scan_secrets(docs, redact=True).select(docs.columns)
+    clean = _judged(docs, ("n_assign", "n_access", "n_hex", "base_sha256", "spans"), lambda d: secrets.scan_secrets(d, redact=True))
     if "n_chars" not in docs.columns:
         return clean
     return clean.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
