@@ -91,9 +91,14 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), sh
               .groupBy("_source", (F.col("_rank") % blocks).alias("_block"))
               .agg(F.count("*").alias("_times"), F.min("slot").alias("mix_slot")))
 
-    before = Window.partitionBy(source).orderBy("_shard").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_shard.select(F.col(source).alias("_s"), F.col("_shard").alias("_h"),
-                               F.coalesce(F.sum("_words").over(before.partitionBy(source)), F.lit(0)).alias("_offset"))
+    # Parts are summed up in two steps of at most 2^(SHARD_BITS / 2) rows a source.
+    sums = per_shard.select(F.col(source).alias("_s"), F.col("_shard").alias("_h"), F.shiftright("_shard", SHARD_BITS // 2).alias("_g"), "_words")
+    before = lambda by, *keys: F.coalesce(F.sum("_words").over(
+        Window.partitionBy(*keys).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    groups = (sums.groupBy("_s", "_g").agg(F.sum("_words").alias("_words"))
+              .select(F.col("_s").alias("_s1"), F.col("_g").alias("_g1"), before("_g", "_s").alias("_skip")))
+    offsets = (sums.withColumn("_within", before("_h", "_s", "_g")).join(groups, F.col("_s").eqNullSafe(F.col("_s1")) & (F.col("_g") == F.col("_g1")))
+               .select("_s", "_h", (F.col("_skip") + F.col("_within")).alias("_offset")))
     inside = (Window.partitionBy(source, "_shard").orderBy("_order", key, "_content")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     laid = (sized.withColumn("_end", F.sum("mix_size").over(inside))
