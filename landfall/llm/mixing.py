@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from landfall.llm.frames import WORD
+from landfall.llm.frames import WORD, settled
 
 #: Slots dealt out by target: at least SLOTS, and SLOTS_PER_SOURCE for each source.
 SLOTS = 1 << 17
@@ -62,7 +62,7 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), sh
     sized = (sized.withColumn("_shard", F.shiftrightunsigned(order, 64 - SHARD_BITS).cast("int")).withColumn("_order", order)
              .withColumn("_content", F.xxhash64(F.col(text), F.col(key))))
     # The shards' sums stay on the cluster's side of a join; only one row per source is gathered.
-    per_shard = sized.groupBy(source, "_shard").agg(F.sum("mix_size").alias("_words"))
+    per_shard = settled(sized.groupBy(source, "_shard").agg(F.sum("mix_size").alias("_words")))
     sources = per_shard.groupBy(source).agg(F.sum("_words").alias("n")).collect()
     sources = sorted(sources, key=lambda r: (r[0] is None, (r[0] or "").encode()))
     sizes, names = [r["n"] for r in sources], [r[0] for r in sources]
