@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.tokens import split_tokens
@@ -17,7 +19,7 @@ def explode_tokens(df: DataFrame, column: str = "value", name: str = "word",
     return df.select(*keep, F.explode(tokens).alias(name))
 
 
-def word_count(df: DataFrame, column: str = "value") -> DataFrame:
-    """Running count per space-separated token: word, count."""
-    return (explode_tokens(df, column).groupBy("word")
-            .agg(F.count(F.lit(1)).alias("count")))
+def word_count(df: DataFrame, column: str = "value", keep: tuple[str, ...] = (), also: Sequence[Column] = ()) -> DataFrame:
+    """Running count per space-separated token: word, count, and other aggregates of the ``keep`` columns."""
+    return (explode_tokens(df, column, keep=keep).groupBy("word")
+            .agg(F.count(F.lit(1)).alias("count"), *also))
