@@ -96,7 +96,7 @@ def note_phrases(spark: SparkSession, root: str) -> DataFrame:
 class WordIndex:
     """A stored index of the lines that hold each word.
 
-    Words are spread over shelves by their hash, so that looking one up reads its shelf alone. A batch
+    Words are spread over shelves by their hash, so that looking one up reads its shelf alone. A micro-batch
     adds its own folder and leaves the others as they are; run again, it replaces just that folder.
     """
 
@@ -109,18 +109,20 @@ class WordIndex:
         return F.pmod(F.xxhash64(word), F.lit(self.SHELVES)).cast("int")
 
     def apply(self, lines: DataFrame, batch: int) -> None:
-        """Adds the lines (file_id, line_no, value) of one batch."""
-        per_line = (explode_tokens(lines.withColumn("value", strip_cr(F.col("value"))), keep=("file_id", "line_no"))
-                    .groupBy("file_id", "line_no", "word").agg(F.count(F.lit(1)).alias("n")))
+        """Adds the lines (file_id, line_no, value) of one micro-batch, which may name their own batch_id."""
+        if "batch_id" not in lines.columns:
+            lines = lines.withColumn("batch_id", F.lit(batch).cast("long"))
+        per_line = (explode_tokens(lines.withColumn("value", strip_cr(F.col("value"))), keep=("file_id", "batch_id", "line_no"))
+                    .groupBy("file_id", "batch_id", "line_no", "word").agg(F.count(F.lit(1)).alias("n")))
         words = per_line.withColumn("word", word_form(F.col("word"))).where("word <> ''")
-        held = (words.groupBy("word", "file_id").agg(F.sum("n").cast("long").alias("occurrences"),
+        held = (words.groupBy("word", "file_id", "batch_id").agg(F.sum("n").cast("long").alias("occurrences"),
                                                      F.sort_array(F.collect_set("line_no")).alias("line_nos")))
         (held.withColumn("shelf", self._shelf(F.col("word"))).hint("rebalance", "shelf").sortWithinPartitions("shelf", "word")
-         .write.mode("overwrite").partitionBy("shelf").parquet(f"{self.folder}/batch_id={batch}"))
+         .write.mode("overwrite").partitionBy("shelf").parquet(f"{self.folder}/added={batch}"))
 
     def rows(self) -> DataFrame:
         stored = self.spark.read.schema("word string, file_id bigint, occurrences bigint, line_nos array<int>, batch_id bigint, shelf int")
-        return stored.parquet(self.folder)
+        return stored.parquet(self.folder).drop("added")
 
     def find(self, word: str) -> DataFrame:
         """Where a folded word occurs."""
@@ -130,7 +132,7 @@ class WordIndex:
 
 def note_word_index(spark: SparkSession, root: str) -> DataFrame:
     """Every word with the note files and lines that hold it, from an index to which each batch adds its files."""
-    lines = note_line_replay(spark, root, "word-index")
+    lines = note_line_replay(spark, root, "word-index", daily=True)
     index, checkpoint = WordIndex(spark, f"{lines.folder}/index"), f"{lines.folder}/checkpoint"
     lines.run(lambda: lines.stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(index.apply).start(), checkpoint)
     return index.rows().select("word", "file_id", "batch_id", "occurrences", "line_nos")
