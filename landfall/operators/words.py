@@ -19,7 +19,8 @@ def explode_tokens(df: DataFrame, column: str = "value", name: str = "word",
     return df.select(*keep, F.explode(tokens).alias(name))
 
 
-def word_count(df: DataFrame, column: str = "value", keep: tuple[str, ...] = (), also: Sequence[Column] = ()) -> DataFrame:
-    """Running count per space-separated token: word, count, and other aggregates of the ``keep`` columns."""
-    return (explode_tokens(df, column, keep=keep).groupBy("word")
+def word_count(df: DataFrame, column: str = "value", keep: tuple[str, ...] = (), also: Sequence[Column] = (),
+               by: tuple[str, ...] = ()) -> DataFrame:
+    """Running count per space-separated token, and ``by``: word, count, and other aggregates of the ``keep`` columns."""
+    return (explode_tokens(df, column, keep=(*keep, *by)).groupBy("word", *by)
             .agg(F.count(F.lit(1)).alias("count"), *also))
