@@ -72,3 +72,18 @@ def test_a_filter_on_decoded_fields_parses_once(spark):
     kept = decode_order_lines(lines).where("order_id > 0 and order_status = 'A'")
     assert kept._jdf.queryExecution().optimizedPlan().toString().lower().replace("_", "").count("parsejson") == 1
     assert kept.count() == 2
+
+
+def test_clean_records_are_kept_without_their_raw_lines(spark, zones, monkeypatch):
+    raw = []
+    owner = next(c for c in type(spark.range(1)).__mro__ if "persist" in vars(c))
+    persist = owner.persist
+
+    def look(df, *level):
+        kept = persist(df, *level)
+        raw.append(kept.where("defect is null and value is not null").count())
+        return kept
+
+    monkeypatch.setattr(owner, "persist", look)
+    assert stream_runs.order_typed_ingest_quarantine(spark, zones[0]).where("value is null").count() == 0
+    assert raw and not any(raw)
